@@ -46,20 +46,47 @@ def canonical(value, digits: int = 6) -> str:
     return str(value)
 
 
-def canonical_rows(df: pd.DataFrame, columns, digits: int = 6) -> list[tuple]:
-    rows = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        rows.append(tuple(canonical(v, digits) for v in rec))
-    return sorted(rows)
+def _value(v):
+    """Floats stay floats (compared with a tolerance); everything else becomes canonical text."""
+    if isinstance(v, float) and not math.isnan(v):
+        return v
+    if hasattr(v, "item") and not isinstance(v, (pd.Timestamp,)):
+        try:
+            item = v.item()
+        except (ValueError, AttributeError):
+            item = v
+        if isinstance(item, float) and not math.isnan(item):
+            return item
+        if isinstance(item, int) and not isinstance(item, bool):
+            return float(item)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v)
+    return canonical(v)
 
 
-def assert_same(spark_df, data_dir: Path, sql: str, digits: int = 6):
+def _sort_key(row):
+    return tuple(("~" if isinstance(v, str) else f"{round(v, 2):.2f}") + (v if isinstance(v, str) else "")
+                 for v in row)
+
+
+def canonical_rows(df: pd.DataFrame, columns) -> list[tuple]:
+    rows = [tuple(_value(v) for v in rec) for rec in df[list(columns)].itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def assert_same(spark_df, data_dir: Path, sql: str, rel: float = 1e-9, abs_tol: float = 1e-6):
     got = spark_df.toPandas()
     want = duckdb_result(data_dir, sql)
     columns = list(got.columns)
     assert set(columns) == set(want.columns), (columns, list(want.columns))
-    a = canonical_rows(got, columns, digits)
-    b = canonical_rows(want, columns, digits)
+    a = canonical_rows(got, columns)
+    b = canonical_rows(want, columns)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"\nspark : {x}\nduckdb: {y}"
+        assert all(_close(u, v, rel, abs_tol) for u, v in zip(x, y)), f"\nspark : {x}\nduckdb: {y}"
