@@ -9,3 +9,21 @@ DataFrame-in, DataFrame-out function keyed by the series columns
 """
 
 DEFAULT_KEYS = ("respondent", "zone")
+
+
+def _ship_by_value() -> None:
+    """Send the library's own functions to Python tasks by value.
+
+    Grouped pandas tasks then run on executors that do not have the package
+    installed; numpy and pandas are all they need.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -21,13 +21,14 @@ class Layers:
 
     def __init__(self, spark: SparkSession, data_dir: str, keys=DEFAULT_KEYS,
                  as_of: dt.date = marts.DEFAULT_AS_OF, grid_runs: DataFrame | None = None,
-                 grid_landed: DataFrame | None = None):
+                 grid_landed: DataFrame | None = None, reading_store: DataFrame | None = None):
         self.spark = spark
         self.tables = GridTables(spark, data_dir)
         self.keys = tuple(keys)
         self.as_of = as_of
         self._grid_runs = grid_runs
         self._grid_landed = grid_landed
+        self._reading_store = reading_store
 
     # landed tables -------------------------------------------------------
     @property
@@ -74,6 +75,8 @@ class Layers:
 
     @cached_property
     def reading_store(self) -> DataFrame:
+        if self._reading_store is not None:
+            return self._reading_store
         return weather.reading_store(self.loaded_readings)
 
     @cached_property
