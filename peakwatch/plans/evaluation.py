@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.operators import evaluation as ev
 from peakwatch.plans.layers import Layers
+from peakwatch.sources.outputs import write_csv_extract
 
 
 def seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,10 @@ def alignment_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operator forecast MAPE, bias and count by month, hour and day type."""
-    return ev.error_regimes(Layers(spark, data_dir).hourly)
+    """Operator forecast MAPE, bias and count by month, hour and day type; CSV extract written."""
+    out = ev.error_regimes(Layers(spark, data_dir).hourly)
+    write_csv_extract(out, "error_regime", ["respondent", "zone", "month_local", "hr_local", "daytype"])
+    return out
 
 
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:

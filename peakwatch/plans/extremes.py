@@ -9,6 +9,7 @@ from peakwatch.operators import extremes as ex
 from peakwatch.plans.alarms import rule_scorecard
 from peakwatch.plans.layers import Layers
 from peakwatch.session import cut_lineage
+from peakwatch.sources.outputs import write_csv_extract
 
 SENSITIVITY_QS = (0.85, 0.90, 0.95)
 
@@ -33,9 +34,11 @@ def _fit(lay: Layers, qs=(ex.DEFAULT_Q,)) -> DataFrame:
 
 
 def tail_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generalised Pareto tail of declustered peak excesses per zone."""
-    return _fit(Layers(spark, data_dir)).select(
+    """Generalised Pareto tail of declustered peak excesses per zone; parameters written as an extract."""
+    out = _fit(Layers(spark, data_dir)).select(
         "respondent", "zone", "u_mw", "sigma", "xi", "n_clusters", "n_days", "n_summers", "exceed_per_summer")
+    write_csv_extract(out, "gpd_params", ["respondent", "zone"])
+    return out
 
 
 def return_levels(spark: SparkSession, data_dir: str) -> DataFrame:

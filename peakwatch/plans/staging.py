@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.operators import versions
+from peakwatch.operators import demand, versions
 from peakwatch.plans.layers import Layers
+from peakwatch.sources.outputs import write_table
 from peakwatch.sources.tables import GridTables
 
 
@@ -25,18 +26,25 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current demand rows that cannot be used, with the first reason that applies."""
-    return Layers(spark, data_dir).demand_quarantine
+    """Current demand rows that cannot be used, with the first reason; the quarantine table is written."""
+    return write_table(Layers(spark, data_dir).demand_quarantine, "demand_quarantine")
 
 
 def valid_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed long table of current valid demand values with lineage."""
-    return Layers(spark, data_dir).demand_long
+    """Typed long table of current valid demand values with lineage; the long table is written."""
+    return write_table(Layers(spark, data_dir).demand_long, "demand_long")
 
 
 def build_demand_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide hourly demand table, forecast moved onto the hour it predicts."""
-    return Layers(spark, data_dir).demand_hourly
+    """Wide hourly demand table, forecast moved onto the hour it predicts.
+
+    The whole staging layer is rebuilt: quarantine, long and wide tables are
+    each replaced, and the wide table is built from the long table as written.
+    """
+    lay = Layers(spark, data_dir)
+    write_table(lay.demand_quarantine, "demand_quarantine")
+    long = write_table(lay.demand_long, "demand_long")
+    return write_table(demand.hourly_demand(long, lay.keys), "demand_hourly")
 
 
 def classify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +53,10 @@ def classify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded station readings aligned to whole UTC hours."""
-    return Layers(spark, data_dir).station_hourly
+    """Loaded station readings aligned to whole UTC hours; the station-hour table is written."""
+    return write_table(Layers(spark, data_dir).station_hourly, "weather_station_hourly")
 
 
 def build_weather_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population-weighted hourly temperature composite per zone."""
-    return Layers(spark, data_dir).weather_hourly
+    """Population-weighted hourly temperature composite per zone; the composite table is written."""
+    return write_table(Layers(spark, data_dir).weather_hourly, "weather_hourly")
