@@ -29,14 +29,14 @@ def _col(c) -> Column:
 def parse_hour_period(c) -> Column:
     """``YYYY-MM-DDTHH`` (zero-padded, real date, hour 00-23) to TIMESTAMP_NTZ, else NULL."""
     c = _col(c)
-    parsed = F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH"))
+    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH"))
     return F.when(c.rlike(HOUR_PERIOD_PATTERN), parsed.cast("timestamp_ntz"))
 
 
 def parse_obs_time(c) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` (a real date and time) to TIMESTAMP_NTZ, else NULL."""
     c = _col(c)
-    parsed = F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     return F.when(c.rlike(OBS_TIME_PATTERN), parsed.cast("timestamp_ntz"))
 
 

@@ -1,7 +1,10 @@
-"""The warehouse layers as lazy DataFrames built from the landed tables.
+"""The warehouse layers as DataFrames built from the landed tables.
 
-``Layers`` memoises each layer's DataFrame (not its data) so a plan that
-needs, say, the daily mart twice builds its lineage once.
+``Layers`` memoises each layer's DataFrame so a plan that needs a layer
+twice builds it once.  Staging layers stay lazy; the hourly and daily marts
+are checkpointed to the shared folder when first used, because nearly every
+downstream plan reads them several times and the raw scans below them are
+the expensive part.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import demand, features, marts, thresholds, versions, weather
+from peakwatch.session import cut_lineage
 from peakwatch.sources.tables import GridTables
 
 
@@ -90,11 +94,13 @@ class Layers:
     # marts -----------------------------------------------------------------
     @cached_property
     def hourly(self) -> DataFrame:
-        return marts.hourly_mart(self.demand_hourly, self.weather_hourly, self.keys)
+        """The hourly mart, materialised: most plans read it more than once."""
+        return cut_lineage(marts.hourly_mart(self.demand_hourly, self.weather_hourly, self.keys))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return marts.daily_mart(self.hourly, self.keys)
+        """The daily mart, materialised: labels, features and rules all start from it."""
+        return cut_lineage(marts.daily_mart(self.hourly, self.keys))
 
     @cached_property
     def labels(self) -> DataFrame:
