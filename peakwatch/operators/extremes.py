@@ -3,10 +3,9 @@
 The tail fit maximises the generalised Pareto likelihood through its profile
 in theta = xi / sigma (Grimshaw 1993): for fixed theta the best
 xi is mean(log1p(theta * y)) and sigma = xi / theta, so the search is
-one-dimensional.  Each search round evaluates a grid of theta values per key
-as one join and aggregation over the excesses, then narrows the grid around
-the best point.  Standard errors come from the observed information, whose
-entries are sums over the excesses.
+one-dimensional.  Each search step evaluates a grid of theta values per key
+and narrows the grid around the best point.  Standard errors come from the
+observed information, whose entries are sums over the excesses.
 """
 
 from __future__ import annotations
@@ -72,69 +71,88 @@ def series_counts(series: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
                                      F.countDistinct("summer_year").alias("n_summers"))
 
 
-def _profile(theta, xi_hat, n):
-    """Profile log-likelihood -n (log(xi/theta) + xi + 1); exponential limit at theta = 0."""
-    return F.when(F.abs(theta) < 1e-300, None).otherwise(-n * (F.log(xi_hat / theta) + xi_hat + 1.0))
+def _candidate(a, ys, n, y_max):
+    """Profile log-likelihood at a = log(1 + theta * max(y)), as struct(ll, a, theta, xi)."""
+    theta = F.expm1(a) / y_max
+    xi = F.aggregate(ys, F.lit(0.0), lambda acc, y: acc + F.log1p(theta * y)) / n
+    ll = F.when((xi > -1.0) & (F.abs(theta) > 1e-300), -n * (F.log(xi / theta) + xi + 1.0))
+    return F.struct(ll.alias("ll"), a.alias("a"), theta.alias("theta"), xi.alias("xi"))
+
+
+_BEST_TYPE = "struct<ll: double, a: double, theta: double, xi: double>"
+
+
+def _refine(ys, n, y_max):
+    """Best grid point after ``_ROUNDS`` narrowing steps, as one array aggregation.
+
+    The accumulator carries the best point so far and the half-width of the
+    next grid; each step's grid is centred on the previous best.
+    """
+    lo, hi = _A_RANGE
+    init = F.struct(F.struct(F.lit(None).cast("double").alias("ll"), F.lit((lo + hi) / 2).alias("a"),
+                             F.lit(None).cast("double").alias("theta"),
+                             F.lit(None).cast("double").alias("xi")).cast(_BEST_TYPE).alias("best"),
+                    F.lit((hi - lo) / 2).alias("w"))
+
+    def step(acc, _k):
+        start, width = acc["best"]["a"] - acc["w"], acc["w"] * 2.0 / (_GRID_POINTS - 1)
+        cands = F.transform(F.sequence(F.lit(0), F.lit(_GRID_POINTS - 1)),
+                            lambda i: _candidate(start + width * i, ys, n, y_max))
+        valid = F.filter(cands, lambda c: c["ll"].isNotNull() & ~F.isnan(c["ll"]))
+        return F.struct(F.array_max(valid).cast(_BEST_TYPE).alias("best"), width.alias("w"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), init, step)["best"]
 
 
 def fit_gpd(excesses: DataFrame, group) -> DataFrame:
     """Maximum-likelihood (sigma, xi) per group of excesses ``y`` (xi > -1).
 
-    Returns the group columns with n_clusters, sigma, xi and the covariance
-    entries var_sigma, var_xi, cov_sigma_xi; sigma and xi are NULL for fewer
-    than three excesses.
+    The excesses of a group (one per heat-wave cluster, so bounded by the
+    days of its summers) are gathered into an array once; the grid search,
+    its refinements and the observed information are then array expressions
+    on that row, with no further shuffle.  Returns the group columns with
+    n_clusters, sigma, xi and the covariance entries var_sigma, var_xi,
+    cov_sigma_xi; sigma and xi are NULL for fewer than three excesses.
     """
-    spark = excesses.sparkSession
     group = list(group)
-    stats = excesses.groupBy(*group).agg(F.count("*").alias("n"), F.max("y").alias("y_max"),
-                                         F.avg("y").alias("y_mean"))
-    fit_groups = stats.where((F.col("n") >= MIN_CLUSTERS) & (F.col("y_max") > 0))
-    grid = F.broadcast(spark.range(_GRID_POINTS).select(F.col("id").cast("double").alias("i")))
-    window = fit_groups.select(*group, "n", "y_max", F.lit(_A_RANGE[0]).alias("a_lo"),
-                               F.lit(_A_RANGE[1]).alias("a_hi"))
-    best = None
-    for _ in range(_ROUNDS):
-        pts = (window.crossJoin(grid)
-               .withColumn("a", F.col("a_lo") + (F.col("a_hi") - F.col("a_lo")) * F.col("i") / (_GRID_POINTS - 1))
-               .withColumn("theta", F.expm1("a") / F.col("y_max"))
-               .withColumn("step", (F.col("a_hi") - F.col("a_lo")) / (_GRID_POINTS - 1)))
-        evals = (pts.join(excesses.select(*group, "y"), group)
-                 .groupBy(*group, "n", "y_max", "a", "theta", "step")
-                 .agg(F.avg(F.log1p(F.col("theta") * F.col("y"))).alias("xi_hat")))
-        evals = evals.withColumn("ll", _profile(F.col("theta"), F.col("xi_hat"), F.col("n"))) \
-            .where(F.col("ll").isNotNull() & (F.col("xi_hat") > -1.0) & ~F.isnan("ll"))
-        best = evals.groupBy(*group, "n", "y_max").agg(
-            F.max_by(F.struct("a", "theta", "xi_hat", "step", "ll"), "ll").alias("b"))
-        window = best.select(*group, "n", "y_max", (F.col("b.a") - F.col("b.step")).alias("a_lo"),
-                             (F.col("b.a") + F.col("b.step")).alias("a_hi"))
-    est = best.select(*group, F.col("b.theta").alias("theta"), F.col("b.xi_hat").alias("xi"),
-                      F.col("b.ll").alias("ll"))
+    per = excesses.groupBy(*group).agg(F.collect_list("y").alias("ys"), F.count("*").alias("n_clusters"),
+                                       F.max("y").alias("y_max"), F.avg("y").alias("y_mean"))
+    ys, n, y_max = F.col("ys"), F.col("n_clusters").cast("double"), F.col("y_max")
+    fit = per.where((F.col("n_clusters") >= MIN_CLUSTERS) & (y_max > 0)).withColumn("best", _refine(ys, n, y_max))
     # The exponential model (xi = 0) is the theta -> 0 limit; take it when it is at least as likely.
-    est = est.join(stats.select(*group, "n", "y_mean"), group)
-    exp_ll = -F.col("n") * (F.log("y_mean") + 1.0)
-    use_exp = exp_ll >= F.col("ll")
-    est = est.select(*group, F.when(use_exp, F.col("y_mean")).otherwise(F.col("xi") / F.col("theta")).alias("sigma"),
-                     F.when(use_exp, F.lit(0.0)).otherwise(F.col("xi")).alias("xi"))
-    info = _observed_information(excesses.join(est, group), group)
-    return stats.select(*group, F.col("n").alias("n_clusters")).join(est, group, "left").join(info, group, "left")
+    exp_ll = -n * (F.log("y_mean") + 1.0)
+    use_exp = F.col("best").isNull() | (exp_ll >= F.col("best.ll"))
+    fit = fit.select(*group, "ys",
+                     F.when(use_exp, F.col("y_mean")).otherwise(F.col("best.xi") / F.col("best.theta")).alias("sigma"),
+                     F.when(use_exp, F.lit(0.0)).otherwise(F.col("best.xi")).alias("xi"))
+    fit = _observed_information(fit)
+    return per.select(*group, "n_clusters").join(fit.drop("ys"), group, "left")
 
 
-def _observed_information(df: DataFrame, group) -> DataFrame:
+def _observed_information(fit: DataFrame) -> DataFrame:
     """Covariance of (sigma, xi) from the inverse of the negative Hessian of the log-likelihood."""
-    s, x, y = F.col("sigma"), F.col("xi"), F.col("y")
-    a = y / s
-    z = 1.0 + x * a
-    l_ss = 1.0 / (s * s) + (x + 1.0) * (a / (s * s)) * (-2.0 / z + x * a / (z * z))
-    l_sx = a / (s * z) - (x + 1.0) * a * a / (s * z * z)
-    l_xx = -2.0 * F.log(z) / (x * x * x) + 2.0 * a / (x * x * z) + (1.0 + 1.0 / x) * a * a / (z * z)
-    sums = df.where(F.col("xi") != 0).groupBy(*group).agg(
-        (-F.sum(l_ss)).alias("i_ss"), (-F.sum(l_sx)).alias("i_sx"), (-F.sum(l_xx)).alias("i_xx"))
-    det = F.col("i_ss") * F.col("i_xx") - F.col("i_sx") * F.col("i_sx")
-    ok = det > 0
-    return sums.select(*group,
-                       F.when(ok, F.col("i_xx") / det).alias("var_sigma"),
-                       F.when(ok, F.col("i_ss") / det).alias("var_xi"),
-                       F.when(ok, -F.col("i_sx") / det).alias("cov_sigma_xi"))
+    s, x = F.col("sigma"), F.col("xi")
+
+    def total(term):
+        return F.aggregate("ys", F.lit(0.0), lambda acc, y: acc + term(y / s))
+
+    def l_ss(a):
+        z = 1.0 + x * a
+        return 1.0 / (s * s) + (x + 1.0) * (a / (s * s)) * (-2.0 / z + x * a / (z * z))
+
+    def l_sx(a):
+        z = 1.0 + x * a
+        return a / (s * z) - (x + 1.0) * a * a / (s * z * z)
+
+    def l_xx(a):
+        z = 1.0 + x * a
+        return -2.0 * F.log(z) / (x * x * x) + 2.0 * a / (x * x * z) + (1.0 + 1.0 / x) * a * a / (z * z)
+
+    i_ss, i_sx, i_xx = -total(l_ss), -total(l_sx), -total(l_xx)
+    det = i_ss * i_xx - i_sx * i_sx
+    ok = (x != 0) & (det > 0)
+    return fit.select("*", F.when(ok, i_xx / det).alias("var_sigma"), F.when(ok, i_ss / det).alias("var_xi"),
+                      F.when(ok, -i_sx / det).alias("cov_sigma_xi"))
 
 
 def tail_fit(clusters: DataFrame, counts: DataFrame, keys=DEFAULT_KEYS, group=()) -> DataFrame:

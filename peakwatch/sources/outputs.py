@@ -41,9 +41,13 @@ def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
 
 
 def write_csv_extract(df: DataFrame, name: str, order_by=None) -> str:
-    """Write a headed CSV extract (NULL as NA); returns its folder."""
+    """Write a headed CSV extract (NULL as NA); returns its folder.
+
+    Rows are sorted within each output file only: a global order would add a
+    sampling pass and a range shuffle for what is presentation.
+    """
     path = extract_location(df.sparkSession, name)
-    out = df.orderBy(*order_by) if order_by else df
+    out = df.sortWithinPartitions(*order_by) if order_by else df
     out.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT).csv(path)
     return path
 

@@ -6,6 +6,6 @@ batch after a restart is never counted twice); then only the keys the batch
 touched are recomputed from the whole store and their partitions of the
 result table are replaced.  The stream's checkpoint records progress, so a
 restart resumes with the next unprocessed files.  When the stream has
-drained, keys whose reference tables changed since they were last computed
+drained, keys whose lookup tables (runs, stations) changed since they were last computed
 (for example a run that became complete) are refreshed as well.
 """
