@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.parsing import to_double
 
 COMPLETE = "complete"
 
@@ -56,3 +57,31 @@ def latest_version(landed: DataFrame, runs: DataFrame, keys=DEFAULT_KEYS) -> Dat
         .agg(F.max_by(payload, order).alias("w"))
         .select(*group, "w.*")
     )
+
+
+def revision_impact(landed: DataFrame, runs: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """How much later versions change landed values, per key and series.
+
+    Per period the first version is the one of the earliest complete run
+    (then the smallest ``raw_row``) and the current version is chosen as in
+    :func:`latest_version`.  Reports periods, periods landed by more than one
+    run, periods whose current value text differs from the first, and the
+    mean and largest absolute change where both values are numbers.
+    """
+    group = [*keys, "series_type", "period"]
+    candidates = landed.join(completed_runs(runs), "run_id")
+    current_order = F.struct(
+        F.col("completed_at_utc").isNotNull(), F.col("completed_at_utc"), F.col("run_id"),
+        F.col("raw_row"), F.col("source_file"), F.col("source_offset"), F.col("source_page"))
+    per_period = candidates.groupBy(*group).agg(
+        F.max_by("value", current_order).alias("current"),
+        F.min_by("value", F.struct("run_id", "raw_row", "source_file", "source_offset")).alias("first"),
+        F.countDistinct("run_id").alias("n_runs"))
+    change = F.abs(to_double("current") - to_double("first"))
+    changed = ~F.col("current").eqNullSafe(F.col("first"))
+    return per_period.groupBy(*keys, "series_type").agg(
+        F.count("*").alias("n_periods"),
+        F.count_if(F.col("n_runs") > 1).cast("bigint").alias("n_revised"),
+        F.count_if(changed).cast("bigint").alias("n_changed"),
+        F.avg(F.when(changed, change)).alias("mean_abs_change_mw"),
+        F.max(F.when(changed, change)).alias("max_abs_change_mw"))

@@ -60,3 +60,9 @@ def nearest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_weather_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population-weighted hourly temperature composite per zone; the composite table is written."""
     return write_table(Layers(spark, data_dir).weather_hourly, "weather_hourly")
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and series: periods revised by later runs and how far the values moved."""
+    t = GridTables(spark, data_dir)
+    return versions.revision_impact(t.grid_landed, t.grid_runs)
