@@ -38,13 +38,42 @@ def quantile_thresholds(labelled: DataFrame, labels: DataFrame, keys=DEFAULT_KEY
     return floor.join(tail, list(keys), "full").select(*keys, "floor_mw", "tail_u_mw", "n_exceed", "n_days")
 
 
+# Probabilities at which the approximate quantile sketch is read: every 0.001.
+SKETCH_GRID = tuple(i / 1000 for i in range(1001))
+
+
+def approx_interpolated_quantile(sketch, n, q: float):
+    """Linear interpolation at position q * (n - 1) between approximate order statistics.
+
+    ``sketch`` holds approximate quantiles at SKETCH_GRID.  Order statistic j
+    (0-based) is read at probability (j + 0.5) / n, so for up to about a
+    thousand values per key the result equals the exact interpolated
+    quantile, and beyond that it carries only the sketch's rank error.
+    """
+    steps = len(SKETCH_GRID) - 1
+    pos = F.lit(float(q)) * (n - 1)
+    k = F.floor(pos)
+    frac = pos - k
+
+    def order_stat(j):
+        idx = F.round((j + 0.5) / n * steps).cast("int") + 1
+        return F.element_at(sketch, F.greatest(F.lit(1), F.least(F.lit(steps + 1), idx)))
+
+    lo = order_stat(k)
+    hi = order_stat(F.least(k + 1, n - 1))
+    return F.when(n > 0, lo + frac * (hi - lo))
+
+
 def approx_thresholds(labelled: DataFrame, labels: DataFrame, keys=DEFAULT_KEYS,
                       accuracy: int = 10000) -> DataFrame:
-    """The same thresholds by ``percentile_approx``: bounded memory per key for very many keys."""
+    """The same thresholds from bounded-memory quantile sketches, for very many keys."""
+    grid = list(SKETCH_GRID)
     peaks = labels.where(F.col("is_complete_summer") & F.col("daily_peak_mw").isNotNull())
-    u = peaks.groupBy(*keys).agg(
-        F.percentile_approx("daily_peak_mw", TAIL_Q, accuracy).alias("u_approx_mw"),
-        F.count("*").alias("n_days"))
-    floor = labelled.groupBy(*keys).agg(
-        F.percentile_approx("df_peak_mw", FLOOR_Q, accuracy).alias("floor_approx_mw"))
+    u = peaks.groupBy(*keys).agg(F.percentile_approx("daily_peak_mw", grid, accuracy).alias("sk"),
+                                 F.count("*").alias("n_days")) \
+        .select(*keys, approx_interpolated_quantile(F.col("sk"), F.col("n_days"), TAIL_Q).alias("u_approx_mw"),
+                "n_days")
+    floor = labelled.where(F.col("df_peak_mw").isNotNull()).groupBy(*keys).agg(
+        F.percentile_approx("df_peak_mw", grid, accuracy).alias("sk"), F.count("*").alias("n")) \
+        .select(*keys, approx_interpolated_quantile(F.col("sk"), F.col("n"), FLOOR_Q).alias("floor_approx_mw"))
     return u.join(floor, list(keys), "full").select(*keys, "u_approx_mw", "floor_approx_mw", "n_days")
