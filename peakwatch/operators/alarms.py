@@ -180,3 +180,20 @@ def outcome_counts(outcomes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 def score_separation(scores: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     return scores.groupBy(*keys, "is_top5").agg(
         F.avg("p_hat").alias("mean_p"), F.max("p_hat").alias("max_p"), F.count("*").alias("n"))
+
+
+def alarm_lead_time(alarms_df: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """For each top-five day, how many days earlier the unbroken alarm streak reaching it began.
+
+    Streaks are runs of consecutive alarm rows in date order within a season
+    (gaps and islands: a running count of non-alarm rows labels each streak).
+    ``lead_days`` is 0 when the alarm started that day and NULL without an alarm.
+    """
+    season = Window.partitionBy(*keys, "summer_year").orderBy("date_local")
+    upto = season.rowsBetween(Window.unboundedPreceding, 0)
+    df = alarms_df.withColumn("_streak", F.sum(F.when(F.col("alarm"), 0).otherwise(1)).over(upto))
+    start = Window.partitionBy(*keys, "summer_year", "_streak")
+    df = df.withColumn("_start", F.min(F.when(F.col("alarm"), F.col("date_local"))).over(start))
+    return df.where(F.col("is_top5")).select(
+        *keys, "date_local", "summer_year", "alarm",
+        F.when(F.col("alarm"), F.datediff("date_local", "_start")).cast("bigint").alias("lead_days"))

@@ -141,3 +141,25 @@ def test_sketch_quantile_on_many_values(spark):
                              F.count("*").alias("n"))
     got = sk.select(thresholds.approx_interpolated_quantile(F.col("sk"), F.col("n"), 0.9).alias("q")).first().q
     assert np.quantile(values, 0.89) <= got <= np.quantile(values, 0.91)
+
+
+def test_alarm_lead_time_matches_brute_force(spark):
+    pattern = [0, 1, 1, 1, 0, 1, 0, 0, 1, 1]
+    top = [0, 0, 1, 0, 0, 1, 1, 0, 0, 1]
+    rows = [("R1", "Z1", dt.date(2021, 6, 1) + dt.timedelta(days=i), 2021, bool(a), bool(t))
+            for i, (a, t) in enumerate(zip(pattern, top))]
+    df = spark.createDataFrame(rows, "respondent string, zone string, date_local date, summer_year int, "
+                               "alarm boolean, is_top5 boolean")
+    got = {r.date_local: r.lead_days for r in alarms.alarm_lead_time(df).collect()}
+    want = {}
+    for i, (a, t) in enumerate(zip(pattern, top)):
+        if not t:
+            continue
+        if not a:
+            want[rows[i][2]] = None
+            continue
+        j = i
+        while j > 0 and pattern[j - 1]:
+            j -= 1
+        want[rows[i][2]] = i - j
+    assert got == want
