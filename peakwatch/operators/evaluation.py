@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
-from peakwatch.functions.stats import ape, exact_quantile, mape
+from peakwatch.functions.stats import exact_quantile, mape
 
 NAIVE_LAG_HOURS = 168
 TEST_YEAR = 2023
@@ -108,6 +108,3 @@ def sample_rows(hourly: DataFrame, keys=DEFAULT_KEYS, n: int = 20000, seed: int
     return (eligible.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
             .select(*keys, "ts_utc", "demand_mw", "temp_composite_c", "hr_local"))
 
-
-__all__ = ["seasonal_naive", "baseline_mape", "alignment_scan", "error_regimes", "forecast_bias",
-           "worst_regimes", "hourly_profile", "series_summary", "sample_rows", "ape"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
-from peakwatch.operators.marts import DEFAULT_AS_OF, TOP_K, summer_days
+from peakwatch.operators.marts import TOP_K, summer_days
 
 TRAILING_ROWS = 7
 
@@ -66,5 +66,3 @@ def leakage_audit(features: DataFrame, daily: DataFrame, keys=DEFAULT_KEYS,
         F.round("daily_peak_mw", 0).alias("daily_peak_mw"),
     )
 
-
-__all__ = ["asof_features", "labelled_days", "leakage_audit", "DEFAULT_AS_OF"]
