@@ -18,11 +18,15 @@ def stream_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/streams/{name}"
 
 
-def store_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Write a micro-batch under its id; a replay of the same id replaces it."""
+def store_batch(batch: DataFrame, batch_id: int, store_path: str, partition_cols=()) -> None:
+    """Write a micro-batch under its id; a replay of the same id replaces it.
+
+    The store is partitioned by ``partition_cols`` first, so a refresh that
+    needs a few keys reads only their folders, not the whole history.
+    """
     (batch.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store_path))
+     .partitionBy(*partition_cols, "batch_id").parquet(store_path))
 
 
 def replace_key_partitions(df: DataFrame, path: str, keys) -> None:
@@ -55,3 +59,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Above this many touched keys a refresh reads the store with a semi-join instead of a partition filter.
+MAX_PRUNED_KEYS = 10000
+
+
+def read_touched(spark: SparkSession, store_path: str, touched: DataFrame, cols) -> DataFrame:
+    """Rows of the store whose partition columns ``cols`` match a touched key.
+
+    The touched keys of a batch are partition values, not data; listed as a
+    filter on the partition columns they let the scan skip every other
+    folder.  Very large key sets fall back to a semi-join.
+    """
+    cols = list(cols)
+    store = spark.read.parquet(store_path)
+    keys = touched.select(*cols).distinct()
+    values = keys.limit(MAX_PRUNED_KEYS + 1).collect()
+    if len(values) > MAX_PRUNED_KEYS:
+        return store.join(keys, cols, "left_semi")
+    if not values:
+        return store.limit(0)
+    joined = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
+    wanted = ["\u0001".join("" if v is None else str(v) for v in row) for row in values]
+    return store.where(joined.isin(wanted))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import demand, versions
 from peakwatch.streaming.common import (
-    path_exists, replace_key_partitions, run_until_drained, store_batch, stream_dir, with_placeholders)
+    path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
+    with_placeholders)
 
 WIDE_SCHEMA = ("ts_utc timestamp_ntz, demand_mw double, demand_forecast_mw double, net_generation_mw double, "
                "total_interchange_mw double, series_count bigint")
@@ -38,14 +39,14 @@ def refresh_demand(spark: SparkSession, landed_source: str, runs_path: str, name
 
     def refresh(zones: DataFrame):
         runs = spark.read.parquet(runs_path)
-        rows = spark.read.parquet(store_path).drop("batch_id").join(zones, keys, "left_semi")
+        rows = read_touched(spark, store_path, zones, keys).drop("batch_id")
         current = versions.latest_version(rows, runs, keys)
         wide = demand.hourly_demand(demand.valid_rows(demand.classify_current(current), keys), keys)
         replace_key_partitions(with_placeholders(wide.select(*keys, *WIDE_COLUMNS), zones, keys), table_path, keys)
         replace_key_partitions(_run_fingerprint(runs, keys).join(zones, keys, "left_semi"), fp_path, keys)
 
     def handle(batch: DataFrame, batch_id: int):
-        store_batch(batch, batch_id, store_path)
+        store_batch(batch, batch_id, store_path, keys)
         refresh(batch.select(*keys).distinct())
 
     run_until_drained(source, handle, f"{base}/checkpoint")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import weather
 from peakwatch.streaming.common import (
-    path_exists, replace_key_partitions, run_until_drained, store_batch, stream_dir, with_placeholders)
+    path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
+    with_placeholders)
 
 
 def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, stations_path: str,
@@ -25,7 +26,8 @@ def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, s
     def refresh(zones: DataFrame):
         stations = spark.read.parquet(stations_path)
         loaded = weather.loaded_weather_runs(spark.read.parquet(runs_path), keys).join(zones, keys, "left_semi")
-        lines = spark.read.parquet(store_path).drop("batch_id")
+        zone_stations = stations.join(zones, keys, "left_semi").select("station_id")
+        lines = read_touched(spark, store_path, zone_stations, ["station_id"]).drop("batch_id")
         classified = weather.loaded_readings(weather.classify_readings(lines, stations), loaded, keys)
         composite = weather.weighted_composite(weather.nearest_hour(weather.reading_store(classified)),
                                                stations, keys).join(zones, keys, "left_semi")
@@ -33,7 +35,7 @@ def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, s
         replace_key_partitions(loaded.join(zones, keys, "left_semi"), seen_path, keys)
 
     def handle(batch: DataFrame, batch_id: int):
-        store_batch(batch, batch_id, store_path)
+        store_batch(batch, batch_id, store_path, ("station_id",))
         stations = spark.read.parquet(stations_path)
         refresh(batch.select("station_id").distinct().join(stations, "station_id").select(*keys).distinct())
 
