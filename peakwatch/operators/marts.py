@@ -94,3 +94,14 @@ def day_coverage(hourly: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         .withColumn("expected_hours", expected_hours("date_local"))
         .where(F.col("n_hours") != F.col("expected_hours"))
     )
+
+
+def season_summary(labels: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Per key and summer: days present, date range, days with a peak, flagged days, completeness."""
+    return labels.groupBy(*keys, "summer_year").agg(
+        F.count("*").alias("n_days"), F.min("date_local").alias("first_date"),
+        F.max("date_local").alias("last_date"),
+        F.count("daily_peak_mw").alias("n_peak_days"),
+        F.count_if("is_top5").cast("bigint").alias("n_top5"),
+        F.max("daily_peak_mw").alias("max_peak_mw"),
+        F.bool_and("is_complete_summer").alias("is_complete_summer"))

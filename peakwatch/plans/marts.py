@@ -62,3 +62,8 @@ def peak_histogram(spark: SparkSession, data_dir: str, width: float = 2000.0) ->
     bin_start = F.floor(F.col("daily_peak_mw") / F.lit(width)) * F.lit(width)
     return daily.groupBy("respondent", "zone", bin_start.cast("double").alias("bin_start_mw")) \
         .agg(F.count("*").alias("n_days"))
+
+
+def season_summary(spark: SparkSession, data_dir: str, as_of: dt.date = marts.DEFAULT_AS_OF) -> DataFrame:
+    """Coverage of each summer per zone: days, date range, peak days, top-five days, completeness."""
+    return marts.season_summary(Layers(spark, data_dir, as_of=as_of).labels)
