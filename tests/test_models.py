@@ -230,3 +230,21 @@ def test_additive_model_beats_naive_on_planted_load(spark):
     assert mape < 1.5
     quality = additive.fit_quality(coefs, additive.predict(rows, coefs)).first()
     assert quality.deviance_explained > 0.9
+
+
+def test_ridge_agrees_with_spark_ml(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(400, 3)) * [1.0, 5.0, 0.2] + [0.0, 10.0, -1.0]
+    y = (rng.random(400) < 1 / (1 + np.exp(-(X @ [1.0, -0.3, 2.0] + 1.0)))).astype(float)
+    mu, sd = ridge.standardise(X)
+    Xs = (X - mu) / sd
+    lam = 0.02
+    ours = ridge.fit_path(Xs, y, np.array([lam]))[0]
+    df = spark.createDataFrame([(float(t), Vectors.dense(r)) for t, r in zip(y, Xs)], ["label", "features"])
+    model = LogisticRegression(regParam=lam, elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                               maxIter=200, tol=1e-12).fit(df)
+    assert model.intercept == pytest.approx(ours[0], abs=1e-4)
+    assert np.allclose(model.coefficients.toArray(), ours[1:], atol=1e-4)

@@ -78,3 +78,21 @@ def test_fingerprints_flag_empty_files(spark):
     assert got["a/x.psv"].size_bytes == len("STATION|DATE\n")
     import hashlib
     assert got["a/x.psv"].sha256 == hashlib.sha256(b"STATION|DATE\n").hexdigest()
+
+
+def test_csv_extract_round_trip_with_na(spark):
+    import datetime as dt
+
+    from peakwatch.sources.outputs import OUTPUT_DIR_SETTING, extract_location, read_csv_extract, write_csv_extract
+
+    spark.conf.set(OUTPUT_DIR_SETTING, tempfile.mkdtemp(prefix="peakwatch-out-"))
+    schema = "zone string, date_local date, daily_peak_mw double, is_top5 boolean, hour_of_peak bigint"
+    rows = [("Z1", dt.date(2024, 7, 1), 50000.5, True, 17), ("Z1", dt.date(2024, 7, 2), None, False, None)]
+    df = spark.createDataFrame(rows, schema)
+    path = write_csv_extract(df, "days", ["zone", "date_local"])
+    text = "".join(open(os.path.join(path.replace("file:", ""), f)).read()
+                   for f in sorted(os.listdir(path.replace("file:", ""))) if f.endswith(".csv"))
+    assert "NA" in text and text.splitlines()[0] == "zone,date_local,daily_peak_mw,is_top5,hour_of_peak"
+    back = read_csv_extract(spark, "days", schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert extract_location(spark, "days") == path
