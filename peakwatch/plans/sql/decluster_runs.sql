@@ -1,4 +1,4 @@
-SELECT respondent, zone, cluster_no, any_value(u_mw) AS u_mw, min(date_local) AS first_date,
+SELECT respondent, zone, CAST(cluster_no AS BIGINT) AS cluster_no, any_value(u_mw) AS u_mw, min(date_local) AS first_date,
        max(date_local) AS last_date, count(*) AS n_days, max(daily_peak_mw) AS max_peak_mw
 FROM (
   SELECT *, sum(CASE WHEN prev_pos IS NULL OR pos - prev_pos - 1 >= 1 THEN 1 ELSE 0 END)
