@@ -42,8 +42,13 @@ def spread_small_scan(df: DataFrame, keys) -> DataFrame:
     """
     if not keys or not set(keys) <= set(df.columns):
         return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism, *keys)
 
