@@ -94,3 +94,16 @@ def weighted_composite(station_hours: DataFrame, stations: DataFrame, keys=DEFAU
         .agg((F.sum(F.col("weight") * F.col("temp_c")) / F.sum("weight")).alias("temp_composite_c"),
              F.count("*").alias("n_stations"))
     )
+
+
+def station_gaps(station_hours: DataFrame, stations: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Per station and UTC date with any aligned hour: hours covered and hours missing, where any are missing.
+
+    Days without a single reading do not appear; they show as gaps in the
+    station's date sequence instead.
+    """
+    per_day = station_hours.groupBy("station", F.to_date("ts_utc").alias("date_utc")).agg(
+        F.count("*").alias("n_hours"))
+    return (per_day.where(F.col("n_hours") < 24)
+            .join(stations.select("station", *keys), "station")
+            .select(*keys, "station", "date_utc", "n_hours", (24 - F.col("n_hours")).cast("bigint").alias("n_missing")))

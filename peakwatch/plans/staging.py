@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.operators import demand, versions
+from peakwatch.operators import weather as weather_ops
 from peakwatch.plans.layers import Layers
 from peakwatch.sources.outputs import write_table
 from peakwatch.sources.tables import GridTables
@@ -66,3 +67,9 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and series: periods revised by later runs and how far the values moved."""
     t = GridTables(spark, data_dir)
     return versions.revision_impact(t.grid_landed, t.grid_runs)
+
+
+def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station days with hours that no aligned reading covers, per zone."""
+    lay = Layers(spark, data_dir)
+    return weather_ops.station_gaps(lay.station_hourly, lay.tables.weather_stations, lay.keys)
