@@ -248,3 +248,17 @@ def test_ridge_agrees_with_spark_ml(spark):
                                maxIter=200, tol=1e-12).fit(df)
     assert model.intercept == pytest.approx(ours[0], abs=1e-4)
     assert np.allclose(model.coefficients.toArray(), ours[1:], atol=1e-4)
+
+
+def test_clean_noise_run_reproduces_backtest(spark):
+    labelled = _labelled_days(spark, n_summers=2, days=40, zones=("Z1",))
+    base = classifier.out_of_fold_scores(classifier.fold_rows(labelled)).toPandas()
+    runs = classifier.noise_runs(spark).where("noise_run IN (0, 1)")
+    noisy = classifier.with_noise(labelled, runs)
+    scored = classifier.out_of_fold_scores(classifier.fold_rows(noisy, group=("noise_run",)), group=("noise_run",))
+    clean = scored.where("noise_run = 0").toPandas()
+    merged = base.merge(clean, on=["zone", "date_local"], suffixes=("", "_clean"))
+    assert len(merged) == len(base)
+    assert np.allclose(merged.p_hat, merged.p_hat_clean)
+    assert not np.allclose(merged.p_hat, scored.where("noise_run = 1").toPandas()
+                           .set_index("date_local").loc[merged.date_local].p_hat.to_numpy())
