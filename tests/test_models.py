@@ -262,3 +262,18 @@ def test_clean_noise_run_reproduces_backtest(spark):
     assert np.allclose(merged.p_hat, merged.p_hat_clean)
     assert not np.allclose(merged.p_hat, scored.where("noise_run = 1").toPandas()
                            .set_index("date_local").loc[merged.date_local].p_hat.to_numpy())
+
+
+def test_spline_bases():
+    from peakwatch.operators import splines
+
+    x = np.linspace(0, 30, 301)
+    B = splines.bspline_basis(x, 0.0, 30.0, 20)
+    assert B.shape == (301, 20) and np.allclose(B.sum(axis=1), 1.0)
+    C = splines.cyclic_basis(np.array([0.0, 23.999999, 12.0]), 0.0, 24.0, 24)
+    assert np.allclose(C.sum(axis=1), 1.0)
+    assert np.allclose(C[0], C[1], atol=1e-5)
+    P = splines.difference_penalty(10)
+    assert np.allclose(P @ np.ones(10), 0) and np.allclose(P @ np.arange(10.0), 0)
+    Pc = splines.difference_penalty(24, cyclic=True)
+    assert np.allclose(Pc @ np.ones(24), 0)
