@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.grids import with_grid
 from peakwatch.functions.stats import median
 
 DEFAULT_VERSION = "v2"
@@ -63,19 +64,18 @@ def season_scorecard(backtest: DataFrame, labelled: DataFrame, keys=DEFAULT_KEYS
         "median_alarms", "max_alarms")
 
 
-def sweep_grid(spark: SparkSession) -> DataFrame:
-    rows = [(v, b) for v, buffers in SWEEP_GRID for b in buffers]
-    return spark.createDataFrame(rows, "version string, buffer_mw double")
+def sweep_points(grid=SWEEP_GRID):
+    return [(v, float(b)) for v, buffers in grid for b in buffers]
 
 
-def buffer_sweep(labelled: DataFrame, floors: DataFrame, keys=DEFAULT_KEYS, grid: DataFrame | None = None) -> DataFrame:
+def buffer_sweep(labelled: DataFrame, floors: DataFrame, keys=DEFAULT_KEYS, grid=SWEEP_GRID) -> DataFrame:
     """Per-summer scorecards for every (version, buffer) of the grid.
 
-    The grid is a literal of eight rows, broadcast and joined to the labelled
-    days; alarms for all points are computed in one pass.
+    The grid's eight points are exploded onto the labelled days in place;
+    alarms for all points are computed in one pass.
     """
-    grid = grid if grid is not None else sweep_grid(labelled.sparkSession)
-    df = labelled.join(floors.select(*keys, "floor_mw"), list(keys), "left").crossJoin(F.broadcast(grid))
+    df = with_grid(labelled.join(floors.select(*keys, "floor_mw"), list(keys), "left"), sweep_points(grid),
+                   [("version", "string"), ("buffer_mw", "double")])
     bar = F.when(F.col("s2d_top5_cutoff").isNull(), F.col("floor_mw")) \
         .otherwise(F.greatest("s2d_top5_cutoff", "floor_mw"))
     cond = F.col("df_peak_mw").isNotNull() & (F.col("df_peak_mw") >= bar - F.col("buffer_mw"))
@@ -96,16 +96,15 @@ def missed_peaks(alarms: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         *keys, "date_local", "is_weekend", "df_peak_mw", "s2d_top5_cutoff", "bar_mw")
 
 
-def tau_grid(spark: SparkSession) -> DataFrame:
+def tau_points():
     """Thresholds i / 50, i = 1..30, built from integers to avoid float drift."""
-    return spark.range(1, TAU_STEPS + 1).select(
-        F.col("id").alias("tau_i"), (F.col("id") / F.lit(float(TAU_DENOMINATOR))).alias("tau"))
+    return [(i, i / TAU_DENOMINATOR) for i in range(1, TAU_STEPS + 1)]
 
 
 def scores_per_summer_tau(scores: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Caught and alarms per key, summer and threshold (alarm = p_hat > tau)."""
-    grid = F.broadcast(tau_grid(scores.sparkSession))
-    alarms = scores.crossJoin(grid).withColumn("alarm", F.col("p_hat") > F.col("tau"))
+    alarms = with_grid(scores, tau_points(), [("tau_i", "bigint"), ("tau", "double")]) \
+        .withColumn("alarm", F.col("p_hat") > F.col("tau"))
     return season_backtest(alarms, keys, extra=("tau_i", "tau"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.grids import with_grid
 from peakwatch.functions.stats import exact_quantile, mape
 
 NAIVE_LAG_HOURS = 168
@@ -36,12 +37,11 @@ def baseline_mape(naive: DataFrame, keys=DEFAULT_KEYS, test_year: int = TEST_YEA
 def alignment_scan(long: DataFrame, keys=DEFAULT_KEYS, offsets=ALIGNMENT_OFFSETS) -> DataFrame:
     """MAPE of the published forecast at t against demand at t + offset, per offset.
 
-    The offsets form a three-row literal, broadcast onto the forecast rows;
-    the pairing is one equi-join on the shifted timestamp.
+    The offsets are exploded onto the forecast rows in place; the pairing is
+    one equi-join on the shifted timestamp.
     """
-    spark = long.sparkSession
-    grid = F.broadcast(spark.createDataFrame([(int(o),) for o in offsets], "offset_hours bigint"))
-    fc = (long.where(F.col("series_type") == "DF").crossJoin(grid)
+    fc = (with_grid(long.where(F.col("series_type") == "DF"), [(int(o),) for o in offsets],
+                    [("offset_hours", "bigint")])
           .select(*keys, F.col("offset_hours"),
                   (F.col("ts_utc") + F.make_interval(hours=F.col("offset_hours").cast("int"))).alias("ts_utc"),
                   F.col("value_mw").alias("forecast")))

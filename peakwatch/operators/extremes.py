@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.grids import with_grid
 
 DEFAULT_Q = 0.90
 DEFAULT_R = 1
@@ -174,8 +175,6 @@ def cluster_rate(fit: DataFrame):
 
 def return_levels(fit: DataFrame, keys=DEFAULT_KEYS, periods=RETURN_PERIODS, group=()) -> DataFrame:
     """T-summer return levels with 95% delta-method intervals (rate held fixed)."""
-    spark = fit.sparkSession
-    grid = F.broadcast(spark.createDataFrame([(int(t),) for t in periods], "period_summers bigint"))
     s, x = F.col("sigma"), F.col("xi")
     tl = F.col("period_summers") * F.col("lam")
     pw = F.pow(tl, x)
@@ -184,7 +183,8 @@ def return_levels(fit: DataFrame, keys=DEFAULT_KEYS, periods=RETURN_PERIODS, gro
     d_x = -(s / (x * x)) * (pw - 1.0) + (s / x) * pw * F.log(tl)
     var = d_s * d_s * F.col("var_sigma") + 2.0 * d_s * d_x * F.col("cov_sigma_xi") + d_x * d_x * F.col("var_xi")
     se = F.when(var >= 0, F.sqrt(var))
-    df = fit.withColumn("lam", cluster_rate(fit)).crossJoin(grid).withColumn("level_mw", F.when(s.isNotNull(), level))
+    df = with_grid(fit.withColumn("lam", cluster_rate(fit)), [(int(t),) for t in periods],
+                   [("period_summers", "bigint")]).withColumn("level_mw", F.when(s.isNotNull(), level))
     return df.select(*keys, *group, "period_summers", "level_mw",
                      (F.col("level_mw") - Z95 * se).alias("lower_mw"),
                      (F.col("level_mw") + Z95 * se).alias("upper_mw"),
@@ -193,12 +193,11 @@ def return_levels(fit: DataFrame, keys=DEFAULT_KEYS, periods=RETURN_PERIODS, gro
 
 def exceedance_rate(fit: DataFrame, keys=DEFAULT_KEYS, offsets=EXCEEDANCE_OFFSETS_MW) -> DataFrame:
     """Expected days per summer above u + offset, from the fitted tail."""
-    spark = fit.sparkSession
-    grid = F.broadcast(spark.createDataFrame([(float(o),) for o in offsets], "offset_mw double"))
     s, x, off = F.col("sigma"), F.col("xi"), F.col("offset_mw")
     lam = cluster_rate(fit)
     base = 1.0 + x * off / s
     rate = (F.when(s.isNull(), None).when(x == 0, lam * F.exp(-off / s))
             .when(base <= 0, F.lit(0.0)).otherwise(lam * F.pow(base, -1.0 / x)))
-    return fit.crossJoin(grid).select(*keys, "offset_mw", (F.col("u_mw") + off).alias("level_mw"),
+    return with_grid(fit, [(float(o),) for o in offsets], [("offset_mw", "double")]).select(
+        *keys, "offset_mw", (F.col("u_mw") + off).alias("level_mw"),
                                       rate.alias("rate_per_summer"))

@@ -14,25 +14,25 @@ from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.functions.distributions import t_two_sided_p_udf
+from peakwatch.functions.grids import with_grid
 
 HORIZON = 24
 # (slice, months of ts_local or None for all, power)
 SLICES = (("year", None, 2), ("jul_aug", (7, 8), 2), ("jul_aug", (7, 8), 1), ("apr_may", (4, 5), 2))
 
 
-def _slice_grid(spark):
-    rows = [(name, months[0] if months else None, months[1] if months else None, int(p))
+def _slice_points():
+    return [(name, months[0] if months else None, months[1] if months else None, int(p))
             for name, months, p in SLICES]
-    return spark.createDataFrame(rows, "slice string, m_lo int, m_hi int, power bigint")
 
 
 def diebold_mariano(pred: DataFrame, model_col: str = "pred_gam", benchmark_col: str = "forecast_mw",
                     keys=DEFAULT_KEYS, h: int = HORIZON) -> DataFrame:
     """Positive statistics mean the benchmark forecast is more accurate than the model."""
     rows = pred.where(F.col(benchmark_col).isNotNull() & F.col("demand_mw").isNotNull())
-    grid = F.broadcast(_slice_grid(pred.sparkSession))
     month = F.month("ts_local")
-    sliced = rows.crossJoin(grid).where(F.col("m_lo").isNull() | month.between(F.col("m_lo"), F.col("m_hi")))
+    sliced = with_grid(rows, _slice_points(), [("slice", "string"), ("m_lo", "int"), ("m_hi", "int"),
+                                               ("power", "bigint")]).where(F.col("m_lo").isNull() | month.between(F.col("m_lo"), F.col("m_hi")))
     e1 = F.abs(F.col("demand_mw") - F.col(model_col))
     e2 = F.abs(F.col("demand_mw") - F.col(benchmark_col))
     d = F.pow(e1, F.col("power")) - F.pow(e2, F.col("power"))

@@ -253,7 +253,7 @@ def test_ridge_agrees_with_spark_ml(spark):
 def test_clean_noise_run_reproduces_backtest(spark):
     labelled = _labelled_days(spark, n_summers=2, days=40, zones=("Z1",))
     base = classifier.out_of_fold_scores(classifier.fold_rows(labelled)).toPandas()
-    runs = classifier.noise_runs(spark).where("noise_run IN (0, 1)")
+    runs = [p for p in classifier.noise_run_points() if p[0] in (0, 1)]
     noisy = classifier.with_noise(labelled, runs)
     scored = classifier.out_of_fold_scores(classifier.fold_rows(noisy, group=("noise_run",)), group=("noise_run",))
     clean = scored.where("noise_run = 0").toPandas()

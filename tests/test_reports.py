@@ -81,8 +81,8 @@ def test_noise_runs_are_reproducible_and_scaled(spark):
     labelled = _labelled_days(spark, n_summers=2, days=30, zones=("Z1",))
     runs = classifier.noise_runs(spark)
     assert runs.count() == 61
-    a = classifier.with_noise(labelled, runs).select("noise_run", "date_local", "temp_fc_max").toPandas()
-    b = classifier.with_noise(labelled.repartition(5), runs).select("noise_run", "date_local", "temp_fc_max").toPandas()
+    a = classifier.with_noise(labelled).select("noise_run", "date_local", "temp_fc_max").toPandas()
+    b = classifier.with_noise(labelled.repartition(5)).select("noise_run", "date_local", "temp_fc_max").toPandas()
     key = ["noise_run", "date_local"]
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
     clean = a[a.noise_run == 0].set_index("date_local").temp_fc_max
