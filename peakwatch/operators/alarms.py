@@ -142,24 +142,37 @@ def best_operating_points(frontier: DataFrame, scorecard: DataFrame, keys=DEFAUL
     return all_caught.select(*cols).unionByName(budget.select(*cols))
 
 
+def _median_of_sorted(arr):
+    """Median of a sorted numeric array (mean of the two middle values); NULL when empty."""
+    m = F.size(arr)
+    lo = F.element_at(arr, F.floor((m - 1) / 2).cast("int") + 1)
+    hi = F.element_at(arr, F.ceil((m - 1) / 2).cast("int") + 1)
+    return F.when(m > 0, (lo + hi) / 2.0)
+
+
 def nested_threshold(scores: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Per held-out summer, pick tau on the other summers, then score the held-out one.
 
-    Choice: most caught, then lowest median alarms, then smallest tau.  The
-    per-summer scorecards are joined to the list of held-out summers of the
-    same key, so no loop over summers is needed.
+    Choice: most caught, then lowest median alarms, then smallest tau.  For
+    each key and tau the summers' catches are summed and their alarm counts
+    gathered (sorted) once; a held-out summer subtracts its own catch and
+    removes its own alarm count, so no summer is ever paired with another.
     """
     per = scores_per_summer_tau(scores, keys)
-    summers = per.select(*keys, F.col("summer_year").alias("held_out")).distinct()
-    inner = (per.join(summers, list(keys)).where(F.col("summer_year") != F.col("held_out"))
-             .groupBy(*keys, "held_out", "tau_i", "tau")
-             .agg(F.sum("caught").alias("c"), median("alarms").alias("m")))
-    pick = Window.partitionBy(*keys, "held_out").orderBy(F.col("c").desc(), F.col("m").asc(), F.col("tau_i").asc())
-    best = inner.withColumn("r", F.row_number().over(pick)).where(F.col("r") == 1)
-    held = per.select(*keys, F.col("summer_year").alias("held_out"), "tau_i", "caught", "alarms")
-    return (best.select(*keys, "held_out", "tau_i", F.col("tau").alias("tau_star"))
-            .join(held, [*keys, "held_out", "tau_i"])
-            .select(*keys, F.col("held_out").cast("int").alias("summer_year"), "tau_star", "caught", "alarms"))
+    by_tau = per.groupBy(*keys, "tau_i").agg(
+        F.sum("caught").alias("caught_all"), F.sort_array(F.collect_list("alarms")).alias("alarms_all"),
+        F.count("*").alias("n_summers"))
+    rows = per.join(by_tau, [*keys, "tau_i"]).where(F.col("n_summers") >= 2)
+    pos = F.array_position("alarms_all", F.col("alarms")).cast("int")
+    others = F.concat(F.slice("alarms_all", 1, pos - 1),
+                      F.slice("alarms_all", pos + 1, F.size("alarms_all") - pos))
+    rows = (rows.withColumn("c_other", F.col("caught_all") - F.col("caught"))
+            .withColumn("m_other", _median_of_sorted(others)))
+    pick = Window.partitionBy(*keys, "summer_year").orderBy(
+        F.col("c_other").desc(), F.col("m_other").asc(), F.col("tau_i").asc())
+    best = rows.withColumn("r", F.row_number().over(pick)).where(F.col("r") == 1)
+    return best.select(*keys, F.col("summer_year").cast("int").alias("summer_year"),
+                       F.col("tau").alias("tau_star"), "caught", "alarms")
 
 
 def alarm_outcomes(scores: DataFrame, daily: DataFrame, keys=DEFAULT_KEYS, tau: float = DEFAULT_TAU) -> DataFrame:
