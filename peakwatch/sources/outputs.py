@@ -9,6 +9,7 @@ written as ``NA``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from peakwatch.session import shared_dir
 
@@ -29,6 +30,21 @@ def extract_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/extracts/{name}"
 
 
+def read_partitioned(spark: SparkSession, path: str, text_columns=()) -> DataFrame:
+    """Read a partitioned Parquet table, keeping the partition columns ``text_columns`` as text.
+
+    Spark infers partition column types from folder names, so an all-digit
+    key such as station ``0123`` would come back as the number 123 and no
+    longer match its text value elsewhere.  The inferred schema only supplies
+    the other columns; the named ones are read as strings, as written.
+    """
+    text_columns = set(text_columns)
+    inferred = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType(), True) if f.name in text_columns else f
+              for f in inferred.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Replace table ``name`` with ``df`` and return the table as read back."""
     spark = df.sparkSession
@@ -37,7 +53,8 @@ def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    text = [c for c in partition_by or () if isinstance(df.schema[c].dataType, T.StringType)]
+    return read_partitioned(spark, path, text)
 
 
 def write_csv_extract(df: DataFrame, name: str, order_by=None) -> str:

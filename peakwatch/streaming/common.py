@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.sources.outputs import output_root
+from peakwatch.sources.outputs import output_root, read_partitioned
 
 
 def stream_glob(path: str) -> str:
@@ -73,7 +73,7 @@ def read_touched(spark: SparkSession, store_path: str, touched: DataFrame, cols)
     folder.  Very large key sets fall back to a semi-join.
     """
     cols = list(cols)
-    store = spark.read.parquet(store_path)
+    store = read_partitioned(spark, store_path, cols)
     keys = touched.select(*cols).distinct()
     values = keys.limit(MAX_PRUNED_KEYS + 1).collect()
     if len(values) > MAX_PRUNED_KEYS:

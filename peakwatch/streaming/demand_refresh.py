@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import demand, versions
+from peakwatch.sources.outputs import read_partitioned
 from peakwatch.streaming.common import (
     path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
     with_placeholders)
@@ -55,10 +56,10 @@ def refresh_demand(spark: SparkSession, landed_source: str, runs_path: str, name
         return spark.createDataFrame([], f"{key_schema}, {WIDE_SCHEMA}")
     # Zones whose complete runs changed after they were last refreshed.
     runs = spark.read.parquet(runs_path)
-    stored_zones = spark.read.parquet(store_path).select(*keys).distinct()
-    seen = spark.read.parquet(fp_path).withColumnRenamed("fp", "fp_seen")
+    stored_zones = read_partitioned(spark, store_path, keys).select(*keys).distinct()
+    seen = read_partitioned(spark, fp_path, keys).withColumnRenamed("fp", "fp_seen")
     stale = (stored_zones.join(_run_fingerprint(runs, keys), keys, "left").join(seen, keys, "left")
              .where(~F.col("fp").eqNullSafe(F.col("fp_seen"))).select(*keys))
     if stale.limit(1).count() > 0:
         refresh(stale)
-    return spark.read.parquet(table_path).where(F.col("ts_utc").isNotNull()).select(*keys, *WIDE_COLUMNS)
+    return read_partitioned(spark, table_path, keys).where(F.col("ts_utc").isNotNull()).select(*keys, *WIDE_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import weather
+from peakwatch.sources.outputs import read_partitioned
 from peakwatch.streaming.common import (
     path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
     with_placeholders)
@@ -46,13 +47,13 @@ def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, s
                                          "n_stations bigint")
     # Zones whose loaded run changed after they were last refreshed.
     current = weather.loaded_weather_runs(spark.read.parquet(runs_path), keys)
-    seen = spark.read.parquet(seen_path).where(F.col("run_id").isNotNull()).withColumnRenamed("run_id", "seen_run")
+    seen = read_partitioned(spark, seen_path, keys).where(F.col("run_id").isNotNull()).withColumnRenamed("run_id", "seen_run")
     stations = spark.read.parquet(stations_path)
-    stored = spark.read.parquet(store_path).select("station_id").distinct().join(stations, "station_id") \
+    stored = read_partitioned(spark, store_path, ["station_id"]).select("station_id").distinct().join(stations, "station_id") \
         .select(*keys).distinct()
     stale = (stored.join(current, keys, "left").join(seen, keys, "left")
              .where(~F.col("run_id").eqNullSafe(F.col("seen_run"))).select(*keys))
     if stale.limit(1).count() > 0:
         refresh(stale)
-    return spark.read.parquet(table_path).where(F.col("ts_utc").isNotNull()) \
+    return read_partitioned(spark, table_path, keys).where(F.col("ts_utc").isNotNull()) \
         .select(*keys, "ts_utc", "temp_composite_c", "n_stations")
