@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.session import cut_lineage
@@ -36,7 +37,7 @@ def _folding() -> dict[int, str]:
     for c in [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0xFF21, 0xFF5B)]:
         base = unicodedata.normalize("NFKD", chr(c))
         table[c] = "".join(x for x in base if not unicodedata.combining(x)).lower()
-    table.update({ord(k): v for k, v in DIGIT_LETTERS.items()})
+    table.update({ord(k): v for k, v in DIGIT_LETTERS.items()} | {ord("ß"): "ss"})
     for k, v in LOOK_ALIKES.items():
         table[ord(k)] = table[ord(k.upper())] = v
     table.update({c: "" for c in [*range(0x300, 0x370), 0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF]})
@@ -101,6 +102,24 @@ def candidate_entries(text: str | None) -> set[str]:
     return {f" {w} " for w in words if len(w) > 2} | {f" {w[:n]}" for w in words for n in PREFIX_LENGTHS if len(w) > n}
 
 
+def sketch(text: str | None, seed: int) -> int:
+    """Smallest hash over the text's longer words, which near copies nearly always share."""
+    return min((zlib.crc32(w.encode("utf-8", "replace"), seed) for w in set(fold(text).split()) if len(w) > 6), default=0)
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """One document (the smallest ``k``) of those that share either of two sketches of ``t``, so that copies are no evidence."""
+    def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([(sketch(t, 1), sketch(t, 2)) for t in texts], columns=["first", "second"], dtype="int64")
+
+    sample = sample.withColumn("sketches", F.pandas_udf(sketches, "first long, second long")("t"))
+    for one in ("sketches.first", "sketches.second"):
+        rank = F.row_number().over(Window.partitionBy("y", one).orderBy("k"))
+        sample = sample.withColumn("rank", rank).where((F.col("rank") == 1) | (F.col(one) == 0)).drop("rank")
+    return sample.drop("sketches")
+
+
 def choose_entries(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int, size: int) -> dict[str, float]:
     """At most ``size`` entries that labelled documents tie to toxicity beyond chance, with log-odds weights.
 
@@ -114,20 +133,20 @@ def choose_entries(counts: Iterable[tuple[str, int, int]], toxic: int, clean: in
     bar, strong = math.log(max(2, len(counts))) + 2, {}
     for entry, bad, good in counts:
         share = bad / (bad + good)
-        if share > max(0.7, prior):
+        if share > max(0.9, prior):
             evidence = bad * math.log(share / prior) + (good * math.log((1 - share) / (1 - prior)) if good else 0)
             if evidence > bar:
                 strong[entry] = (evidence, math.log((bad + 0.5) / (toxic + 1)) - math.log((good + 0.5) / (clean + 1)))
     chosen: dict[str, float] = {}
     for entry in sorted(strong, key=len):
-        if not any(entry[:n] in chosen for n in range(4, len(entry))):
+        if not any(chosen.get(entry[:n], 0) > strong[entry][1] - 0.5 for n in range(4, len(entry))):
             chosen[entry] = strong[entry][1]
     return dict(sorted(chosen.items(), key=lambda x: (-strong[x[0]][0], x[0]))[:size])
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
           sample_rows: int = 8000, lexicon_size: int = 2000) -> ToxicityModel:
-    """Learn the lexicon and its scale from about ``sample_rows`` labelled documents, chosen by a hash of ``key``.
+    """Learn the lexicon and its scale from about ``sample_rows`` labelled documents, chosen by a hash of ``key``, near copies apart.
 
     Documents without text and labels that are null are left out; without both
     kinds of label the lexicon is empty and every score is low.
@@ -137,7 +156,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     # The sample of labels has a fixed size, so it can go to every task and texts need no shuffle.
     chosen = F.broadcast(known.where(draw < share).select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).distinct())
-    sample = cut_lineage(docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null").join(chosen, "k"))
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
+    sample = cut_lineage(without_near_copies(texts.join(chosen, "k")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
