@@ -22,7 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def byte_letters() -> list[str]:
@@ -42,7 +43,7 @@ class WordBpe:
         self.texts = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         split = next(p["pattern"]["Regex"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
         # rank: when a pair merges; made: the rank and parts of each merged token.
         self.rank, self.made = {}, {}
@@ -52,13 +53,16 @@ class WordBpe:
             self.rank[a, b] = rank
             self.made.setdefault(self.ids[left + right], (rank, a, b))
         self.automaton = ahocorasick.Automaton()
-        inner = len(self.end)
+        mark = len(self.end)
         for token, i in self.ids.items():
-            plain = token[:-inner] if token.endswith(self.end) and len(token) > inner else token
+            plain = token[:-mark] if token.endswith(self.end) and len(token) > mark else token
             known = self.automaton.get(plain, None) or (len(plain), None, None)
             self.automaton.add_word(plain, (len(plain), known[1], i) if plain is not token else (len(plain), i, known[2]))
         self.automaton.make_automaton()
-        self.known: dict[str, bytes] = {}
+        # Answers of this process, emptied when they grow too many.
+        self.known_parts: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
+        self.apart: dict[tuple[int, int], bool] = {}
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether merging the text of ``a`` followed by ``b`` leaves exactly these two tokens.
@@ -83,38 +87,60 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word."""
-        text = "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
-        size = len(text)
-        last: list[int | None] = [None] * (size + 1)
+        text = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
+        size, apart = len(text), self.apart
+        last, start = [-1] * (size + 1), [0] * (size + 1)
         for end, (length, inner, final) in self.automaton.iter(text):
             end += 1
             token = final if end == size else inner
-            if token is None or last[end] is not None:
+            if token is None or last[end] >= 0:
                 continue
-            before = end - length
-            if before == 0 or last[before] is not None and self.stay_apart(last[before], token):
-                last[end] = token
+            if before := end - length:
+                previous = last[before]
+                if previous < 0:
+                    continue
+                separate = apart.get((previous, token))
+                if separate is None:
+                    separate = apart[previous, token] = self.stay_apart(previous, token)
+                if not separate:
+                    continue
+            last[end], start[end] = token, before
         ids, end = [], size
         while end:
-            ids.append(token := last[end])
-            end -= len(self.texts[token]) - (len(self.end) if end == size else 0)
+            ids.append(last[end])
+            end = start[end]
         return ids[::-1]
 
+    def encode_part(self, part: str) -> bytes:
+        """Ids, as bytes, of a text in which words may follow each other."""
+        found = []
+        for word in self.words.findall(part):
+            ids = self.known_words.get(word)
+            if ids is None:
+                ids = self.known_words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+            found.append(ids)
+        return b"".join(found)
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text as unsigned 32-bit integers; special tokens in the text keep their ids."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        out, known = [], self.known
-        for part in self.special_split.split(text or "") if self.special_split else [text or ""]:
-            if part in self.special:
-                out.append(np.array([self.special[part]], "<u4").tobytes())
+        for cache in (self.known_parts, self.known_words, self.apart):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        out, known = [], self.known_parts
+        text = text or ""
+        for piece in self.special_split.split(text) if any(s in text for s in self.special) else [text]:
+            if piece in self.special:
+                out.append(np.array([self.special[piece]], "<u4").tobytes())
                 continue
             # Letters are lower-cased one by one, so a capital sigma never becomes a final one.
-            lowered = (part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
-            for word in self.words.findall(lowered):
-                ids = known.get(word)
+            lowered = (piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")).lower()
+            # No word crosses white space.  Python also splits at four control characters that are none.
+            for part in [lowered] if any(c in lowered for c in SEPARATORS) else lowered.split():
+                ids = known.get(part)
                 if ids is None:
-                    ids = known[word] = np.array(self.encode_word(word), "<u4").tobytes()
+                    ids = self.encode_part(part)
+                    if len(part) < 40:
+                        known[part] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), "<u4")
 
