@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.llm.byte_hash import gear_hash, merge_spans, sliding_min, without_spans
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 HASH_BYTES = 16
 REACH = 32
@@ -72,7 +72,7 @@ def repeated_spans(docs: DataFrame, text: str, key: str) -> DataFrame:
                 yield pd.DataFrame(rows)
 
     whole = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data")).where("key is not null and length(data) > 0")
-    chunks = cut_lineage(whole.mapInPandas(cut, f"key {kind}, start int, stop int, digest long, again boolean"))
+    chunks = materialise(whole.mapInPandas(cut, f"key {kind}, start int, stop int, digest long, again boolean"))
     shared = (chunks.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max("again").alias("twice"))
               .where("first < last or twice").select("digest", "first"))
     later = chunks.join(shared, "digest").where("key > first or again")

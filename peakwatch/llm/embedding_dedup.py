@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.llm.components import connected_components
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 CELL_ROWS = 1500
 BLOCK_ROWS = 1500
@@ -96,7 +96,7 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
     usable = F.coalesce(F.exists(value, lambda x: x != 0) & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     good = rows.where(usable & F.col("id").isNotNull())
-    nodes = cut_lineage(good.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    nodes = materialise(good.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     sizes = {r[0]: r[1] for r in nodes.groupBy(F.size("vector")).count().collect()}
     found = None
     for length, count in sorted(sizes.items()):
@@ -105,7 +105,7 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
     result = rows.select(F.col("id"), F.when(usable & F.col("id").isNotNull(), value).alias("vector"))
     if found is None:
         return result.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    found = cut_lineage(found)
+    found = materialise(found)
     groups = connected_components(found.select("node", "root"), "node", "root").withColumnRenamed("node", "member")
     links = found.groupBy("node").agg(F.sum("links").alias("links")).withColumnRenamed("node", "linked")
     known = (nodes.join(links, F.col("node") == F.col("linked"), "left").join(groups, F.col("node") == F.col("member"), "left")
@@ -134,7 +134,7 @@ def _cell_links(nodes: DataFrame, count: int, threshold: float, cell_rows: int,
             yield pd.Series(list(np.take_along_axis(top, order, axis=1).astype(np.int32)))
 
     placed = nodes.withColumn("cells", F.pandas_udf(nearest, "array<int>")("vector"))
-    placed = cut_lineage(placed.withColumn("home", F.element_at("cells", 1)))
+    placed = materialise(placed.withColumn("home", F.element_at("cells", 1)))
     visiting = placed.withColumn("cell", F.explode("cells"))
     # One row for each cell: how many blocks its residents and visitors fill.
     blocks = visiting.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))

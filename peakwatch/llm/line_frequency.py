@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -99,7 +99,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", k
     lines.  Null is a host of its own.  Rows that repeat a key share their
     frequent characters.
     """
-    lines = cut_lineage(line_rows(docs, text, host, key))
+    lines = materialise(line_rows(docs, text, host, key))
     same = F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("frequent"))
     lost = lines.join(frequent_lines(lines, max_documents), same).groupBy("key").agg(F.sum("chars").alias("frequent_chars"))
     names = [c for c in docs.columns if c not in (text, "frequent_chars", "kept", "_lost")]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.llm.byte_hash import gear_hash, merge_spans, sliding_min, without_spans
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 LENGTH = 200
 GRAM = 32
@@ -178,37 +178,46 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     """
     kind = docs.schema[key].dataType.simpleString()
     data = F.coalesce(F.col(text).cast("binary"), F.lit(bytearray()))
-    whole = docs.select(F.col(key).alias("key"), F.xxhash64(data).alias("version"), data.alias("data"))
+    whole = docs.select(F.col(key).alias("key"), F.hash(data).alias("version"), data.alias("data"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
                 found = [window_pieces(np.frombuffer(t, np.uint8), length) for t in part["data"]]
+                content = [xxhash.xxh3_64_intdigest(t[a:b]) for t, (_, starts, stops) in zip(part["data"], found)
+                           for a, b in zip(starts.tolist(), stops.tolist())]
                 owner = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
                 gram, start, stop = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"key": part["key"].to_numpy()[owner], "version": part["version"].to_numpy()[owner],
-                                    "gram": gram, "start": start, "stop": stop})
-
-    pieces = cut_lineage(whole.where((F.length("data") >= length) & F.col("key").isNotNull())
-                         .mapInPandas(cut, f"key {kind}, version long, gram long, start int, stop int"))
-    shared = pieces.groupBy("gram").count().where("count > 1").select("gram")
-    places = pieces.join(shared, "gram").groupBy("key", "version").agg(F.collect_list(F.struct("gram", "start", "stop")).alias("places"))
-    texts = cut_lineage(whole.join(places, ["key", "version"]))
-
-    content = lambda p: F.substring(F.col("data"), p["start"] + 1, p["stop"] - p["start"])
-    distinct = (texts.select(F.explode(F.transform("places", lambda p: F.struct(p["gram"].alias("gram"), content(p).alias("piece")))).alias("p"))
-                .select("p.*").groupBy("gram", "piece").agg(F.count("*").alias("copies")))
-    spans = cut_lineage(distinct.withColumn("id", F.xxhash64("piece")).repartition("gram").sortWithinPartitions("gram")
-                        .mapInPandas(lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, digest long"))
+                yield pd.DataFrame({"key": part["key"].to_numpy()[owner], "version": part["version"].to_numpy()[owner], "gram": gram,
+                                    "piece": np.array(content, np.uint64).view(np.int64), "start": start, "stop": stop})
+
+    pieces = materialise(whole.where((F.length("data") >= length) & F.col("key").isNotNull())
+                         .mapInPandas(cut, f"key {kind}, version int, gram long, piece long, start int, stop int"))
+    # A gram whose pieces are all equal needs no sorting: each of them is a repeat as a whole.
+    grams = (pieces.groupBy("gram").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed"))
+             .where("n > 1").select("gram", "mixed"))
+    places = (pieces.join(grams, "gram").groupBy("key", "version")
+              .agg(F.collect_list(F.struct("gram", "piece", "start", "stop", "mixed")).alias("places")))
+    texts = materialise(whole.join(places, ["key", "version"]))
+
+    mixed = F.filter("places", lambda p: p["mixed"])
+    contents = F.transform(mixed, lambda p: F.struct(
+        p["gram"].alias("gram"), p["piece"].alias("id"), F.substring(F.col("data"), p["start"] + 1, p["stop"] - p["start"]).alias("piece")))
+    distinct = texts.select(F.explode(contents).alias("p")).select("p.*").groupBy("gram", "id", "piece").agg(F.count("*").alias("copies"))
+    spans = materialise(distinct.repartition("gram").sortWithinPartitions("gram").mapInPandas(
+        lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, digest long"))
     windows = spans.where("digest is not null")
     again = windows.groupBy("gram", "digest").count().where("count > 1").select("gram", "digest")
     found = (spans.where("digest is null").drop("digest").unionAll(windows.join(again, ["gram", "digest"]).select("gram", "piece", "start", "stop"))
              .select("gram", "piece", F.col("start").alias("from"), F.col("stop").alias("to")))
-    occurrences = texts.select("key", "version", F.explode(F.transform("places", lambda p: F.struct(
-        p["gram"].alias("gram"), p["start"].alias("at"), F.xxhash64(content(p)).alias("piece")))).alias("p")).select("key", "version", "p.*")
-    removed = (occurrences.join(found, ["gram", "piece"]).groupBy("key", "version")
+    removed = (texts.select("key", "version", F.explode(mixed).alias("p")).select("key", "version", "p.gram", "p.piece", F.col("p.start").alias("at"))
+               .join(found, ["gram", "piece"]).groupBy("key", "version")
                .agg(F.collect_list(F.struct((F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to")).alias("stop"))).alias("spans")))
+    equal = F.transform(F.filter("places", lambda p: ~p["mixed"]), lambda p: F.struct(p["start"].alias("start"), p["stop"].alias("stop")))
+    marked = (texts.join(removed, ["key", "version"], "left")
+              .select("key", "version", "data", F.concat(equal, F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>"))).alias("spans"))
+              .where(F.size("spans") > 0))
 
     def keep(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for contents, found in batches:
@@ -218,8 +227,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", le
                 rows.append((int((stops - starts).sum()), len(starts), hashlib.sha256(without_spans(value, starts, stops)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
 
-    changed = (texts.join(removed, ["key", "version"]).select("key", "version", F.pandas_udf(
-        keep, "n_removed long, n_spans long, kept_sha256 string")("data", "spans").alias("kept")).dropDuplicates(["key", "version"]))
+    changed = (marked.select("key", "version", F.pandas_udf(keep, "n_removed long, n_spans long, kept_sha256 string")("data", "spans").alias("kept"))
+               .dropDuplicates(["key", "version"]))
     return (whole.select("key", "version", F.length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("whole_sha256"))
             .join(changed, ["key", "version"], "left")
             .select(F.col("key").alias(key), "n_bytes", *[F.coalesce(f"kept.{c}", F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")],

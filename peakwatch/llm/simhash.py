@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.llm.components import connected_components
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 SEED = 42
 MAX_BITS = 4
@@ -95,8 +95,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
             found = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pd.Series(found.view(np.int64))
 
-    marked = cut_lineage(docs.select(F.col(key), F.pandas_udf(prints, "long")(F.col(text)).alias("f")))
-    nodes = cut_lineage(marked.groupBy("f").agg(F.min(key).alias("smallest")))
+    marked = materialise(docs.select(F.col(key), F.pandas_udf(prints, "long")(F.col(text)).alias("f")))
+    nodes = materialise(marked.groupBy("f").agg(F.min(key).alias("smallest")))
     groups = connected_components(fingerprint_links(nodes.select("f"), max_bits))
     labelled = nodes.join(groups, F.col("f") == F.col("node"), "left").select(
         "f", "smallest", F.coalesce("component", "f").alias("component"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakwatch.session import cut_lineage
+from peakwatch.llm.tables import materialise
 
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһкмтвнгαεικνορτυχ", "aeopcyxijsdhkmtbhraeiknoptux"))
@@ -157,7 +157,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     # The sample of labels has a fixed size, so it can go to every task and texts need no shuffle.
     chosen = F.broadcast(known.where(draw < share).select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).distinct())
     texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
-    sample = cut_lineage(without_near_copies(texts.join(chosen, "k")))
+    sample = materialise(without_near_copies(texts.join(chosen, "k")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
