@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -87,7 +87,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word."""
-        text = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
+        text = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
         size, apart = len(text), self.apart
         last, start = [-1] * (size + 1), [0] * (size + 1)
         for end, (length, inner, final) in self.automaton.iter(text):

@@ -23,7 +23,7 @@ from peakwatch.llm.byte_hash import gear_hash, merge_spans, sliding_min, without
 from peakwatch.llm.tables import materialise
 
 LENGTH = 200
-GRAM = 32
+GRAM = 64
 PART_BYTES = 1 << 20
 PLACE_BITS = np.uint64(21)
 PLACE_MASK = np.uint64((1 << 21) - 1)
@@ -197,21 +197,23 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     # A gram whose pieces are all equal needs no sorting: each of them is a repeat as a whole.
     grams = (pieces.groupBy("gram").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed"))
              .where("n > 1").select("gram", "mixed"))
-    places = (pieces.join(grams, "gram").groupBy("key", "version")
-              .agg(F.collect_list(F.struct("gram", "piece", "start", "stop", "mixed")).alias("places")))
+    places = (pieces.drop("piece").join(grams, "gram").groupBy("key", "version")
+              .agg(F.collect_list(F.struct("gram", "start", "stop", "mixed")).alias("places")))
     texts = materialise(whole.join(places, ["key", "version"]))
 
     mixed = F.filter("places", lambda p: p["mixed"])
-    contents = F.transform(mixed, lambda p: F.struct(
-        p["gram"].alias("gram"), p["piece"].alias("id"), F.substring(F.col("data"), p["start"] + 1, p["stop"] - p["start"]).alias("piece")))
-    distinct = texts.select(F.explode(contents).alias("p")).select("p.*").groupBy("gram", "id", "piece").agg(F.count("*").alias("copies"))
+    content = lambda p: F.substring(F.col("data"), p["start"] + 1, p["stop"] - p["start"])
+    contents = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), content(p).alias("piece")))
+    distinct = (texts.select(F.explode(contents).alias("p")).select("p.*").groupBy("gram", "piece").agg(F.count("*").alias("copies"))
+                .withColumn("id", F.xxhash64("piece")))
     spans = materialise(distinct.repartition("gram").sortWithinPartitions("gram").mapInPandas(
         lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, digest long"))
     windows = spans.where("digest is not null")
     again = windows.groupBy("gram", "digest").count().where("count > 1").select("gram", "digest")
     found = (spans.where("digest is null").drop("digest").unionAll(windows.join(again, ["gram", "digest"]).select("gram", "piece", "start", "stop"))
              .select("gram", "piece", F.col("start").alias("from"), F.col("stop").alias("to")))
-    removed = (texts.select("key", "version", F.explode(mixed).alias("p")).select("key", "version", "p.gram", "p.piece", F.col("p.start").alias("at"))
+    occurrences = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), F.xxhash64(content(p)).alias("piece"), p["start"].alias("at")))
+    removed = (texts.select("key", "version", F.explode(occurrences).alias("p")).select("key", "version", "p.*")
                .join(found, ["gram", "piece"]).groupBy("key", "version")
                .agg(F.collect_list(F.struct((F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to")).alias("stop"))).alias("spans")))
     equal = F.transform(F.filter("places", lambda p: ~p["mixed"]), lambda p: F.struct(p["start"].alias("start"), p["stop"].alias("stop")))
