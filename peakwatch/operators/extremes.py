@@ -21,11 +21,14 @@ DEFAULT_R = 1
 RETURN_PERIODS = (5, 10, 20)
 SEASON_DAYS = 122
 MIN_CLUSTERS = 3
+# Below this size of xi, expressions that divide by it use their series around 0.
+SMALL_XI = 1e-4
 EXCEEDANCE_OFFSETS_MW = (5000.0, 10000.0, 15000.0, 20000.0)
-Z95 = 1.959963984540054
+Z95 = 1.96
 
-# Grid search on a = log(1 + theta * max(y)); a spans theta*max(y) from -1 + 1e-6 to 1e4.
-_A_RANGE = (-13.815510557964274, 9.210440366976517)
+# Grid search on a = log(1 + theta * max(y)); a spans theta*max(y) from -1 + 1e-6 to e**40,
+# beyond any tail that can be told apart in double precision.
+_A_RANGE = (-13.815510557964274, 40.0)
 _GRID_POINTS = 300
 _ROUNDS = 3
 
@@ -123,16 +126,25 @@ def fit_gpd(excesses: DataFrame, group) -> DataFrame:
     # The exponential model (xi = 0) is the theta -> 0 limit; take it when it is at least as likely.
     exp_ll = -n * (F.log("y_mean") + 1.0)
     use_exp = F.col("best").isNull() | (exp_ll >= F.col("best.ll"))
+    # At the bound xi = -1 the likelihood is sigma ** -n, so it is highest at sigma = max(y): a uniform tail.
+    at_bound = -n * F.log(y_max) > F.greatest(exp_ll, F.col("best.ll"))
     fit = fit.select(*group, "ys",
-                     F.when(use_exp, F.col("y_mean")).otherwise(F.col("best.xi") / F.col("best.theta")).alias("sigma"),
-                     F.when(use_exp, F.lit(0.0)).otherwise(F.col("best.xi")).alias("xi"))
+                     F.when(at_bound, y_max).when(use_exp, F.col("y_mean"))
+                     .otherwise(F.try_divide(F.col("best.xi"), F.col("best.theta"))).alias("sigma"),
+                     F.when(at_bound, F.lit(-1.0)).when(use_exp, F.lit(0.0)).otherwise(F.col("best.xi")).alias("xi"))
     fit = _observed_information(fit)
     return per.select(*group, "n_clusters").join(fit.drop("ys"), group, "left")
 
 
 def _observed_information(fit: DataFrame) -> DataFrame:
-    """Covariance of (sigma, xi) from the inverse of the negative Hessian of the log-likelihood."""
-    s, x = F.col("sigma"), F.col("xi")
+    """Covariance of (sigma, xi) from the inverse of the negative Hessian of the log-likelihood.
+
+    Close to xi = 0 the second derivative in xi comes from its series, as the
+    closed form cancels there.  At the bound xi = -1 there is no curvature to
+    invert, and the covariance is NULL.
+    """
+    s, x = F.col("sigma"), F.when(F.col("xi") > -1.0, F.col("xi"))
+    away = F.when(F.abs(x) >= SMALL_XI, x)
 
     def total(term):
         return F.aggregate("ys", F.lit(0.0), lambda acc, y: acc + term(y / s))
@@ -146,23 +158,27 @@ def _observed_information(fit: DataFrame) -> DataFrame:
         return a / (s * z) - (x + 1.0) * a * a / (s * z * z)
 
     def l_xx(a):
-        z = 1.0 + x * a
-        return -2.0 * F.log(z) / (x * x * x) + 2.0 * a / (x * x * z) + (1.0 + 1.0 / x) * a * a / (z * z)
+        z = 1.0 + away * a
+        closed = -2.0 * F.log(z) / (away * away * away) + 2.0 * a / (away * away * z) + (1.0 + 1.0 / away) * a * a / (z * z)
+        return F.coalesce(closed, a * a - 2.0 * a * a * a / 3.0 - x * (2.0 * a * a * a - 1.5 * a * a * a * a))
 
     i_ss, i_sx, i_xx = -total(l_ss), -total(l_sx), -total(l_xx)
     det = i_ss * i_xx - i_sx * i_sx
-    ok = (x != 0) & (det > 0)
+    ok = det > 0
     return fit.select("*", F.when(ok, i_xx / det).alias("var_sigma"), F.when(ok, i_ss / det).alias("var_xi"),
                       F.when(ok, -i_sx / det).alias("cov_sigma_xi"))
 
 
-def tail_fit(clusters: DataFrame, counts: DataFrame, keys=DEFAULT_KEYS, group=()) -> DataFrame:
-    """Per key: threshold, fitted (sigma, xi), clusters, series days and summers."""
+def tail_fit(clusters: DataFrame, thresholds: DataFrame, counts: DataFrame, keys=DEFAULT_KEYS, group=()) -> DataFrame:
+    """Per key: threshold, fitted (sigma, xi), clusters, series days and summers.
+
+    A key whose peaks never exceed its threshold has no clusters and no fit, but keeps its row.
+    """
     part = [*keys, *group]
     exc = clusters.select(*part, "u_mw", (F.col("max_peak_mw") - F.col("u_mw")).alias("y"))
     fitted = fit_gpd(exc, part)
-    u = clusters.groupBy(*part).agg(F.first("u_mw").alias("u_mw"))
-    return (fitted.join(u, part).join(counts, list(keys))
+    return (thresholds.select(*part, "u_mw").join(fitted, part, "left").join(counts, list(keys))
+            .withColumn("n_clusters", F.coalesce("n_clusters", F.lit(0).cast("bigint")))
             .withColumn("exceed_per_summer", F.col("n_clusters") / F.col("n_summers"))
             .select(*part, "u_mw", "sigma", "xi", "n_clusters", "n_days", "n_summers", "exceed_per_summer",
                     "var_sigma", "var_xi", "cov_sigma_xi"))
@@ -177,10 +193,13 @@ def return_levels(fit: DataFrame, keys=DEFAULT_KEYS, periods=RETURN_PERIODS, gro
     """T-summer return levels with 95% delta-method intervals (rate held fixed)."""
     s, x = F.col("sigma"), F.col("xi")
     tl = F.col("period_summers") * F.col("lam")
-    pw = F.pow(tl, x)
-    level = F.when(x == 0, F.col("u_mw") + s * F.log(tl)).otherwise(F.col("u_mw") + (s / x) * (pw - 1.0))
-    d_s = F.when(x == 0, F.log(tl)).otherwise((pw - 1.0) / x)
-    d_x = -(s / (x * x)) * (pw - 1.0) + (s / x) * pw * F.log(tl)
+    log_tl = F.when(tl > 0, F.log(tl))
+    away = F.when(F.abs(x) >= SMALL_XI, x)
+    pw = F.pow(tl, away)
+    d_s = F.coalesce((pw - 1.0) / away, log_tl * (1.0 + x * log_tl / 2.0 + x * x * log_tl * log_tl / 6.0))
+    d_x = F.coalesce(-(s / (away * away)) * (pw - 1.0) + (s / away) * pw * log_tl,
+                     s * log_tl * log_tl * (0.5 + x * log_tl / 3.0))
+    level = F.col("u_mw") + s * d_s
     var = d_s * d_s * F.col("var_sigma") + 2.0 * d_s * d_x * F.col("cov_sigma_xi") + d_x * d_x * F.col("var_xi")
     se = F.when(var >= 0, F.sqrt(var))
     df = with_grid(fit.withColumn("lam", cluster_rate(fit)), [(int(t),) for t in periods],
@@ -197,7 +216,7 @@ def exceedance_rate(fit: DataFrame, keys=DEFAULT_KEYS, offsets=EXCEEDANCE_OFFSET
     lam = cluster_rate(fit)
     base = 1.0 + x * off / s
     rate = (F.when(s.isNull(), None).when(x == 0, lam * F.exp(-off / s))
-            .when(base <= 0, F.lit(0.0)).otherwise(lam * F.pow(base, -1.0 / x)))
+            .when(base <= 0, F.lit(0.0)).otherwise(lam * F.pow(base, -1.0 / F.nullif(x, F.lit(0.0)))))
     return with_grid(fit, [(float(o),) for o in offsets], [("offset_mw", "double")]).select(
         *keys, "offset_mw", (F.col("u_mw") + off).alias("level_mw"),
                                       rate.alias("rate_per_summer"))

@@ -102,11 +102,14 @@ def key_violations(df: DataFrame, table_name: str, key_columns) -> DataFrame:
             .groupBy("table_name", "key_text").agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
 
 
-def quarantine_rate(classified: DataFrame, source: str, keys=DEFAULT_KEYS) -> DataFrame:
+def quarantine_rate(classified: DataFrame, runs: DataFrame, source: str, keys=DEFAULT_KEYS) -> DataFrame:
+    """Share of quarantined rows for every key that has a run, also where nothing was classified."""
     total = F.col("n_valid") + F.col("n_quarantined")
-    return (classified.groupBy(*keys).agg(
-        F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_valid"),
-        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("n_quarantined"))
+    counts = classified.groupBy(*keys).agg(
+        F.count_if(F.col("reason").isNull()).alias("valid"), F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+    return (runs.select(*keys).distinct().join(counts, list(keys), "left")
+            .withColumn("n_valid", F.coalesce("valid", F.lit(0)).cast("bigint"))
+            .withColumn("n_quarantined", F.coalesce("quarantined", F.lit(0)).cast("bigint"))
         .withColumn("rate", F.try_divide(F.col("n_quarantined").cast("double"), total.cast("double")))
         .withColumn("ok", (total > 0) & F.coalesce(F.col("rate") < MAX_QUARANTINE_RATE, F.lit(False)))
         .select(F.lit(source).alias("source"), *keys, "n_valid", "n_quarantined", "rate", "ok"))

@@ -35,7 +35,8 @@ def tail_threshold(labels: DataFrame, keys=DEFAULT_KEYS, q: float = TAIL_Q) -> D
 def quantile_thresholds(labelled: DataFrame, labels: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     floor = forecast_floor(labelled, keys)
     tail = tail_threshold(labels, keys)
-    return floor.join(tail, list(keys), "full").select(*keys, "floor_mw", "tail_u_mw", "n_exceed", "n_days")
+    return floor.join(tail, list(keys), "full").select(*keys, "floor_mw", "tail_u_mw", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_exceed", "n_days")])
 
 
 # Probabilities at which the approximate quantile sketch is read: every 0.001.
@@ -76,4 +77,5 @@ def approx_thresholds(labelled: DataFrame, labels: DataFrame, keys=DEFAULT_KEYS,
     floor = labelled.where(F.col("df_peak_mw").isNotNull()).groupBy(*keys).agg(
         F.percentile_approx("df_peak_mw", grid, accuracy).alias("sk"), F.count("*").alias("n")) \
         .select(*keys, approx_interpolated_quantile(F.col("sk"), F.col("n"), FLOOR_Q).alias("floor_approx_mw"))
-    return u.join(floor, list(keys), "full").select(*keys, "u_approx_mw", "floor_approx_mw", "n_days")
+    return u.join(floor, list(keys), "full").select(
+        *keys, "u_approx_mw", "floor_approx_mw", F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"))

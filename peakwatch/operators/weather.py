@@ -46,10 +46,10 @@ def loaded_readings(classified: DataFrame, loaded_runs: DataFrame, keys=DEFAULT_
     return classified.join(loaded_runs.select("run_id", *keys), "run_id")
 
 
-def weather_audit(loaded: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
-    """One audit row per loaded zone: valid and rejected lines, stations, files, time range."""
+def weather_audit(loaded: DataFrame, runs: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """One audit row per loaded run: valid and rejected lines, stations, files, time range; zeros for a run without lines."""
     valid = F.col("reason").isNull()
-    return loaded.groupBy(*keys, "run_id").agg(
+    audit = loaded.groupBy(*keys, "run_id").agg(
         F.count_if(valid).cast("bigint").alias("valid_rows"),
         F.count_if(~valid).cast("bigint").alias("quarantined_rows"),
         F.countDistinct("station_id").alias("stations"),
@@ -57,6 +57,8 @@ def weather_audit(loaded: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         F.min(F.when(valid, F.col("ts_utc"))).alias("first_ts_utc"),
         F.max(F.when(valid, F.col("ts_utc"))).alias("last_ts_utc"),
     )
+    return runs.select(*keys, "run_id").join(audit, [*keys, "run_id"], "left").fillna(
+        0, ["valid_rows", "quarantined_rows", "stations", "files"])
 
 
 def reading_store(loaded: DataFrame) -> DataFrame:

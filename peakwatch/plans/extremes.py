@@ -17,20 +17,20 @@ SENSITIVITY_QS = (0.85, 0.90, 0.95)
 def _clusters(lay: Layers, qs=(ex.DEFAULT_Q,), r: int = ex.DEFAULT_R):
     series = ex.peak_series(lay.labels)
     u = ex.thresholds_by_q(series, lay.keys, qs)
-    return ex.decluster(series, u, lay.keys, r), ex.series_counts(series, lay.keys)
+    return ex.decluster(series, u, lay.keys, r), u, ex.series_counts(series, lay.keys)
 
 
 def decluster_runs(spark: SparkSession, data_dir: str, q: float = ex.DEFAULT_Q, r: int = ex.DEFAULT_R) -> DataFrame:
     """Heat-wave clusters of above-threshold summer peaks per zone, with each cluster's maximum."""
-    clusters, _ = _clusters(Layers(spark, data_dir), (q,), r)
+    clusters, _, _ = _clusters(Layers(spark, data_dir), (q,), r)
     return clusters.select("respondent", "zone", "cluster_no", "u_mw", "first_date", "last_date",
                            "n_days", "max_peak_mw")
 
 
 def _fit(lay: Layers, qs=(ex.DEFAULT_Q,)) -> DataFrame:
-    clusters, counts = _clusters(lay, qs)
+    clusters, thresholds, counts = _clusters(lay, qs)
     clusters = cut_lineage(clusters)
-    return cut_lineage(ex.tail_fit(clusters, counts, lay.keys, group=("q",)))
+    return cut_lineage(ex.tail_fit(clusters, thresholds, counts, lay.keys, group=("q",)))
 
 
 def tail_fit(spark: SparkSession, data_dir: str) -> DataFrame:

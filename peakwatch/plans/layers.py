@@ -1,10 +1,10 @@
 """The warehouse layers as DataFrames built from the landed tables.
 
 ``Layers`` memoises each layer's DataFrame so a plan that needs a layer
-twice builds it once.  Staging layers stay lazy; the hourly and daily marts
-are checkpointed to the shared folder when first used, because nearly every
-downstream plan reads them several times and the raw scans below them are
-the expensive part.
+twice builds it once.  All layers stay lazy but one: the demand side of the
+daily mart, which labels, features and rules all start from, is checkpointed
+to the shared folder when first used.  Temperatures are joined only where a
+plan uses them, so all others never read the weather tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import demand, features, marts, thresholds, versions, weather
@@ -94,17 +95,22 @@ class Layers:
     # marts -----------------------------------------------------------------
     @cached_property
     def hourly(self) -> DataFrame:
-        """The hourly mart, materialised: most plans read it more than once."""
-        return cut_lineage(marts.hourly_mart(self.demand_hourly, self.weather_hourly, self.keys))
+        """The hourly mart, left lazy so that plans without temperatures never read the weather tables."""
+        return marts.hourly_mart(self.demand_hourly, self.weather_hourly, self.keys)
 
     @cached_property
     def daily(self) -> DataFrame:
-        """The daily mart, materialised: labels, features and rules all start from it."""
-        return cut_lineage(marts.daily_mart(self.hourly, self.keys))
+        """The daily mart with its temperatures."""
+        return marts.daily_mart(self.hourly, self.keys)
+
+    @cached_property
+    def daily_demand(self) -> DataFrame:
+        """The daily mart without temperatures, materialised."""
+        return cut_lineage(marts.daily_mart(self.hourly, self.keys).drop("temp_max_c", "temp_mean_c"))
 
     @cached_property
     def labels(self) -> DataFrame:
-        return marts.summer_labels(self.daily, self.keys, self.as_of)
+        return marts.summer_labels(self.daily_demand, self.keys, self.as_of)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -114,6 +120,13 @@ class Layers:
     def labelled(self) -> DataFrame:
         return features.labelled_days(self.features, self.labels, self.keys)
 
+    @cached_property
+    def labelled_demand(self) -> DataFrame:
+        """Labelled days without the temperature feature, for rules that don't use it."""
+        days = self.daily_demand.withColumn("temp_max_c", F.lit(None).cast("double"))
+        known = features.asof_features(days, self.keys).drop("temp_fc_max")
+        return features.labelled_days(known, self.labels, self.keys)
+
     @cached_property
     def floors(self) -> DataFrame:
-        return thresholds.forecast_floor(self.labelled, self.keys)
+        return thresholds.forecast_floor(self.labelled_demand, self.keys)

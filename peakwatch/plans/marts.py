@@ -43,7 +43,7 @@ def season_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = Layers(spark, data_dir)
     keys = list(lay.keys)
     feed = (lay.labels.where(F.col("is_complete_summer"))
-            .join(lay.daily.select(*keys, "date_local", "hour_of_peak"), [*keys, "date_local"])
+            .join(lay.daily_demand.select(*keys, "date_local", "hour_of_peak"), [*keys, "date_local"])
             .select(*keys, "date_local", "summer_year", "daily_peak_mw", "is_top5", "hour_of_peak"))
     write_csv_extract(feed, "summer_days", [*keys, "date_local"])
     return feed

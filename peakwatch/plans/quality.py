@@ -38,8 +38,8 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of quarantined rows per zone and feed, with an ok flag."""
     lay = Layers(spark, data_dir)
-    return q.quarantine_rate(lay.classified_demand, "demand", lay.keys).unionByName(
-        q.quarantine_rate(lay.loaded_readings, "weather", lay.keys))
+    return q.quarantine_rate(lay.classified_demand, lay.tables.grid_runs, "demand", lay.keys).unionByName(
+        q.quarantine_rate(lay.loaded_readings, lay.tables.weather_runs, "weather", lay.keys))
 
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

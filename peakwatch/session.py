@@ -49,7 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     without one is an error: executors need a folder they all see.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself: the context's own is a new folder below it in every session.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)

@@ -8,6 +8,8 @@ written as ``NA``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,6 +24,18 @@ def output_root(spark: SparkSession) -> str:
     return (configured or f"{shared_dir(spark)}/peakwatch-output").rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whichever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def store_name(table: str, data_dir: str) -> str:
+    """Name of a store that keeps growing, so that every data folder has its own."""
+    return f"{table}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name}"
 

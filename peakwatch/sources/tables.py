@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from peakwatch.session import ensure_utc
 
 TABLES = ("grid_runs", "grid_landed", "weather_stations", "weather_runs", "weather_readings")
-# Row tables and the columns their first aggregation groups on.
-SPREAD_KEYS = {
-    "grid_landed": ("respondent", "zone", "series_type", "period"),
-    "weather_readings": ("station_id", "obs_date"),
-}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,29 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
-    return spread_small_scan(df, SPREAD_KEYS.get(name))
-
-
-def spread_small_scan(df: DataFrame, keys) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
-
-    A few large files with one row group each scan as a handful of tasks, and
-    the per-row parsing after the scan would then use only those cores.  The
-    spread is on the columns the first aggregation groups by, so that
-    aggregation needs no further exchange.  Scans of many files already have
-    enough partitions and are left as they are.
-    """
-    if not keys or not set(keys) <= set(df.columns):
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
+    return df
 
 
 class GridTables:

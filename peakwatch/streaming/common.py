@@ -54,32 +54,14 @@ def with_placeholders(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
     return df.unionByName(filler.select(*df.columns))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-# Above this many touched keys a refresh reads the store with a semi-join instead of a partition filter.
-MAX_PRUNED_KEYS = 10000
-
-
 def read_touched(spark: SparkSession, store_path: str, touched: DataFrame, cols) -> DataFrame:
-    """Rows of the store whose partition columns ``cols`` match a touched key.
+    """Rows of the store whose partition columns ``cols`` match a touched key; NULL matches NULL.
 
-    The touched keys of a batch are partition values, not data; listed as a
-    filter on the partition columns they let the scan skip every other
-    folder.  Very large key sets fall back to a semi-join.
+    The join is on partition columns, so Spark can prune the folders of other keys while it runs.
     """
-    cols = list(cols)
-    store = read_partitioned(spark, store_path, cols)
-    keys = touched.select(*cols).distinct()
-    values = keys.limit(MAX_PRUNED_KEYS + 1).collect()
-    if len(values) > MAX_PRUNED_KEYS:
-        return store.join(keys, cols, "left_semi")
-    if not values:
-        return store.limit(0)
-    joined = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
-    wanted = ["\u0001".join("" if v is None else str(v) for v in row) for row in values]
-    return store.where(joined.isin(wanted))
+    store = read_partitioned(spark, store_path, list(cols))
+    keys = touched.select(*[F.col(c).alias(f"touched_{c}") for c in cols]).distinct()
+    same = F.lit(True)
+    for c in cols:
+        same = same & store[c].eqNullSafe(F.col(f"touched_{c}"))
+    return store.join(keys, same, "left_semi")

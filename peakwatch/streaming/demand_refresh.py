@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import demand, versions
-from peakwatch.sources.outputs import read_partitioned
+from peakwatch.sources.outputs import path_exists, read_partitioned
 from peakwatch.streaming.common import (
-    path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
+    read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
     with_placeholders)
 
 WIDE_SCHEMA = ("ts_utc timestamp_ntz, demand_mw double, demand_forecast_mw double, net_generation_mw double, "
@@ -36,7 +36,7 @@ def refresh_demand(spark: SparkSession, landed_source: str, runs_path: str, name
     keys = list(keys)
     base = stream_dir(spark, name)
     store_path, table_path, fp_path = f"{base}/landed_store", f"{base}/demand_hourly", f"{base}/run_fingerprints"
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed_source)
+    source = spark.readStream.schema(schema).parquet(landed_source)
 
     def refresh(zones: DataFrame):
         runs = spark.read.parquet(runs_path)

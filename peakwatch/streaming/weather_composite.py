@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
 from peakwatch.operators import weather
-from peakwatch.sources.outputs import read_partitioned
+from peakwatch.sources.outputs import path_exists, read_partitioned
 from peakwatch.streaming.common import (
-    path_exists, read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
+    read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
     with_placeholders)
 
 
@@ -22,7 +22,7 @@ def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, s
     keys = list(keys)
     base = stream_dir(spark, name)
     store_path, table_path, seen_path = f"{base}/readings_store", f"{base}/weather_hourly", f"{base}/loaded_runs"
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(readings_source)
+    source = spark.readStream.schema(schema).parquet(readings_source)
 
     def refresh(zones: DataFrame):
         stations = spark.read.parquet(stations_path)

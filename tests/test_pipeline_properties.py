@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peakwatch.plans import loads, staging
 from peakwatch.plans.duckdb_sql import statement
 from peakwatch.plans.layers import Layers
-from peakwatch.sources.outputs import OUTPUT_DIR_SETTING, table_location
+from peakwatch.sources.outputs import OUTPUT_DIR_SETTING, store_name, table_location
 from peakwatch.sources.tables import table_path
 from peakwatch.streaming.demand_refresh import refresh_demand
 from peakwatch.streaming.weather_composite import refresh_weather
@@ -32,9 +32,9 @@ def test_demand_load_appends_each_run_once(spark):
     _fresh_output(spark)
     data_dir = str(data_root() / "sf0.001")
     first = loads.load_demand_runs(spark, data_dir).toPandas()
-    stored = spark.read.parquet(table_location(spark, loads.DEMAND_STORE)).count()
+    stored = spark.read.parquet(table_location(spark, store_name(loads.DEMAND_STORE, data_dir))).count()
     loads.load_demand_runs(spark, data_dir)
-    assert spark.read.parquet(table_location(spark, loads.DEMAND_STORE)).count() == stored
+    assert spark.read.parquet(table_location(spark, store_name(loads.DEMAND_STORE, data_dir))).count() == stored
     expected = first[first.loaded].n_rows.sum()
     assert stored == expected
     assert set(first[first.loaded].status) <= {"complete"}

@@ -28,17 +28,16 @@ def test_partition_keys_stay_text(spark):
     assert df.where("station_id = '0123' AND zone = '01'").count() == 2
 
 
-def test_touched_filter_and_semi_join_agree(spark, monkeypatch):
-    path = _store(spark)
-    touched = spark.createDataFrame([("0123", "01"), ("123", "1"), ("0123", "01"), ("999", "01")],
+def test_touched_rows_match_all_parts_of_the_key(spark):
+    touched = spark.createDataFrame([("0123", "01"), ("123", "1"), ("0123", "01"), ("999", "01"), (None, "01")],
                                     "station_id string, zone string")
+    rows = sorted((r.station_id, r.zone) for r in read_touched(spark, _store(spark), touched, ["station_id", "zone"]).collect())
+    assert rows == [("0123", "01"), ("0123", "01"), ("123", "1")]
 
-    def rows():
-        return sorted(tuple(r) for r in read_touched(spark, path, touched, ["station_id", "zone"])
-                      .select("station_id", "zone", "temp_c", "batch_id").collect())
 
-    by_filter = rows()
-    monkeypatch.setattr(common, "MAX_PRUNED_KEYS", 0)
-    by_semi_join = rows()
-    assert by_filter == by_semi_join
-    assert [r[:2] for r in by_filter] == [("0123", "01"), ("0123", "01"), ("123", "1")]
+def test_a_null_key_is_found_again(spark, tmp_path):
+    rows = spark.createDataFrame([("a", None, 1.0), ("a", "01", 2.0), (None, "01", 3.0)], "station_id string, zone string, temp_c double")
+    common.store_batch(rows, 0, str(tmp_path / "store"), ("station_id", "zone"))
+    touched = spark.createDataFrame([("a", None)], "station_id string, zone string")
+    found = read_touched(spark, str(tmp_path / "store"), touched, ["station_id", "zone"]).collect()
+    assert [r.temp_c for r in found] == [1.0]
