@@ -3,10 +3,10 @@
 demand ~ intercept + s(temp, 20) + cyclic s(hour, 24 on 0-24) + cyclic s(day of year, 30 on 1-366)
          + weekday shifts + temp x hour interaction (cyclic in hour)
 
-Each key's training hours form one group (bounded by the hours of the
-training years, not by data volume).  Smoothing parameters are chosen by
-generalised cross-validation from the normal equations, and coefficients
-come back as one small row per key; scoring joins them to the test hours.
+A task sums the normal equations over one key's hours of one year; another
+adds a key's yearly sums, chooses the smoothing by generalised
+cross-validation and solves for the coefficients.  Scoring brings a key's
+hours and its one row of coefficients together in a cogroup.
 """
 
 from __future__ import annotations
@@ -95,37 +95,42 @@ def fit_normal_equations(XtX, Xty, yty, n):
     return beta, loglam
 
 
-FIT_SCHEMA = ("t_lo double, t_hi double, coef array<double>, n_train bigint, "
-              "rss double, tss double")
+MOMENTS_SCHEMA = "t_lo double, t_hi double, n bigint, y_sum double, yty double, xty array<double>, xtx array<double>"
+FIT_SCHEMA = "t_lo double, t_hi double, coef array<double>, n_train bigint, rss double, tss double"
 
 
-def _fit_group(keys):
-    keys = list(keys)
+def _design_of(pdf: pd.DataFrame, t_lo: float, t_hi: float):
+    return design(pdf["temp_composite_c"].to_numpy(float), pdf["hr_local"].to_numpy(float),
+                  pdf["doy"].to_numpy(float), pdf["dow_local"].to_numpy(int), t_lo, t_hi)
+
 
+def _sum_moments(keys):
+    """Normal-equation sums of one key's hours in one year."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf["demand_mw"].to_numpy(float)
-        t_lo, t_hi = float(pdf["temp_composite_c"].min()), float(pdf["temp_composite_c"].max())
-        X = design(pdf["temp_composite_c"].to_numpy(float), pdf["hr_local"].to_numpy(float),
-                   pdf["doy"].to_numpy(float), pdf["dow_local"].to_numpy(int), t_lo, t_hi)
-        XtX, Xty, yty, n = X.T @ X, X.T @ y, float(y @ y), len(y)
-        beta, _ = fit_normal_equations(XtX, Xty, yty, n)
-        resid = y - X @ beta
+        t_lo, t_hi = float(pdf["t_lo"].iloc[0]), float(pdf["t_hi"].iloc[0])
+        X, y = _design_of(pdf, t_lo, t_hi), pdf["demand_mw"].to_numpy(float)
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(t_lo=t_lo, t_hi=t_hi, coef=[float(v) for v in beta], n_train=n,
-                   rss=float(resid @ resid), tss=float(((y - y.mean()) ** 2).sum()))
+        row.update(t_lo=t_lo, t_hi=t_hi, n=len(y), y_sum=float(y.sum()), yty=float(y @ y),
+                   xty=X.T @ y, xtx=(X.T @ X).ravel())
         return pd.DataFrame([row])
 
     return run
 
 
-def _predict_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    beta = np.asarray(pdf["coef"].iloc[0], dtype=float)
-    X = design(pdf["temp_composite_c"].to_numpy(float), pdf["hr_local"].to_numpy(float),
-               pdf["doy"].to_numpy(float), pdf["dow_local"].to_numpy(int),
-               float(pdf["t_lo"].iloc[0]), float(pdf["t_hi"].iloc[0]))
-    out = pdf.drop(columns=["coef", "t_lo", "t_hi", "doy", "temp_composite_c", "hr_local", "dow_local"])
-    out["pred_gam"] = X @ beta
-    return out
+def _solve_moments(keys):
+    """Coefficients of one key from its yearly sums."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        xty = np.sum(np.stack(pdf["xty"]), axis=0)
+        xtx = np.sum(np.stack(pdf["xtx"]), axis=0).reshape(len(xty), -1)
+        n, yty = int(pdf["n"].sum()), float(pdf["yty"].sum())
+        beta, _ = fit_normal_equations(xtx, xty, yty, n)
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(t_lo=pdf["t_lo"].iloc[0], t_hi=pdf["t_hi"].iloc[0], coef=beta, n_train=n,
+                   rss=max(float(yty - 2 * beta @ xty + beta @ xtx @ beta), 0.0),
+                   tss=float(yty - pdf["y_sum"].sum() ** 2 / n))
+        return pd.DataFrame([row])
+
+    return run
 
 
 def model_rows(hourly: DataFrame) -> DataFrame:
@@ -133,23 +138,35 @@ def model_rows(hourly: DataFrame) -> DataFrame:
         .withColumn("doy", F.dayofyear("ts_local")).withColumn("year_local", F.year("ts_local"))
 
 
-def fit(rows: DataFrame, keys=DEFAULT_KEYS, train_last_year: int = TRAIN_LAST_YEAR) -> DataFrame:
+def fit(rows: DataFrame, keys=DEFAULT_KEYS, train_last_year: int | None = TRAIN_LAST_YEAR) -> DataFrame:
+    """One row of coefficients per key, fitted to the years up to ``train_last_year`` (None: to all rows)."""
     keys = list(keys)
-    train = rows.where(F.col("year_local") <= train_last_year).select(
-        *keys, "demand_mw", "temp_composite_c", "hr_local", "doy", "dow_local")
+    train = rows if train_last_year is None else rows.where(F.col("year_local") <= train_last_year)
+    train = train.select(*keys, "year_local", "demand_mw", "temp_composite_c", "hr_local", "doy", "dow_local")
+    span = train.groupBy(*keys).agg(F.min("temp_composite_c").alias("t_lo"), F.max("temp_composite_c").alias("t_hi"))
     key_schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
-    return train.groupBy(*keys).applyInPandas(_fit_group(keys), f"{key_schema}, {FIT_SCHEMA}")
+    moments = train.join(span, keys).groupBy(*keys, "year_local").applyInPandas(
+        _sum_moments(keys), f"{key_schema}, {MOMENTS_SCHEMA}")
+    return moments.groupBy(*keys).applyInPandas(_solve_moments(keys), f"{key_schema}, {FIT_SCHEMA}")
 
 
-def predict(rows: DataFrame, coefs: DataFrame, keys=DEFAULT_KEYS, test_year: int = TEST_YEAR) -> DataFrame:
+def predict(rows: DataFrame, coefs: DataFrame, keys=DEFAULT_KEYS, test_year: int | None = TEST_YEAR) -> DataFrame:
+    """Predicted demand for the hours of ``test_year`` (None: of all rows) of keys that have coefficients."""
     keys = list(keys)
-    test = rows.where(F.col("year_local") == test_year).select(
-        *keys, "ts_utc", "ts_local", "demand_mw", "forecast_mw", "temp_composite_c", "hr_local", "doy", "dow_local")
-    joined = test.join(coefs.select(*keys, "coef", "t_lo", "t_hi"), keys)
-    key_schema = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
-    schema = (f"{key_schema}, ts_utc timestamp_ntz, ts_local timestamp_ntz, demand_mw double, "
-              "forecast_mw double, pred_gam double")
-    return joined.groupBy(*keys).applyInPandas(_predict_group, schema)
+    test = rows if test_year is None else rows.where(F.col("year_local") == test_year)
+    test = test.select(*keys, "ts_utc", "ts_local", "demand_mw", "forecast_mw", "temp_composite_c", "hr_local",
+                       "doy", "dow_local")
+    kept = [*keys, "ts_utc", "ts_local", "demand_mw", "forecast_mw"]
+
+    def score(hours: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if hours.empty or fitted.empty:
+            return pd.DataFrame({c: [] for c in [*kept, "pred_gam"]})
+        model = fitted.iloc[0]
+        return hours[kept].assign(pred_gam=_design_of(hours, model["t_lo"], model["t_hi"]) @ np.asarray(model["coef"], float))
+
+    schema = ", ".join(f"{c} {test.schema[c].dataType.simpleString()}" for c in kept) + ", pred_gam double"
+    model = coefs.select(*keys, "coef", "t_lo", "t_hi")
+    return test.groupBy(*keys).cogroup(model.groupBy(*keys)).applyInPandas(score, schema)
 
 
 def fit_quality(coefs: DataFrame, predictions: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:

@@ -77,3 +77,17 @@ def pivot_hourly(long: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 def hourly_demand(valid: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Wide hourly demand table from the valid long series."""
     return pivot_hourly(shift_forecast(valid), keys)
+
+
+def with_adjusted_values(classified: DataFrame, balance: DataFrame, keys=DEFAULT_KEYS, low: float = PLAUSIBLE_MW[0],
+                         high: float = PLAUSIBLE_MW[1]) -> DataFrame:
+    """Quarantined rows with ``adjusted_mw``, the plausible corrected value of their hour, or NULL.
+
+    Only demand and its forecast have corrected values, and only rows with a
+    valid period name an hour to look up.
+    """
+    hour = [*keys, "series_type", "ts_utc"]
+    usable = balance.where(F.col("series_type").isin(*MAGNITUDE_CHECKED_SERIES) & F.col("adjusted_mw").between(low, high))
+    corrected = (usable.withColumn("ts_utc", F.col("ts_utc").cast("timestamp_ntz"))
+                 .groupBy(*hour).agg(F.max("adjusted_mw").alias("adjusted_mw")))
+    return classified.where(F.col("reason").isNotNull()).join(corrected, hour, "left")

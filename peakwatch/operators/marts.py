@@ -87,6 +87,20 @@ def summer_labels(daily: DataFrame, keys=DEFAULT_KEYS, as_of: dt.date = DEFAULT_
     )
 
 
+def peak_hours(hourly: DataFrame, keys=DEFAULT_KEYS, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """UTC hour of the demand peak on each top-ranked day of complete summers, the earliest on ties."""
+    epoch = F.unix_timestamp(F.col("ts_utc").cast("timestamp"))
+    days = (hourly.where(F.col("demand_mw").isNotNull()).groupBy(*keys, "date_local")
+            .agg(F.max("demand_mw").alias("daily_peak_mw"),
+                 F.max_by("ts_utc", F.struct("demand_mw", -epoch)).alias("ts_utc"))
+            .withColumn("summer_year", F.year("date_local").cast("int"))
+            .withColumn("month_local", F.month("date_local").cast("bigint")))
+    season = Window.partitionBy(*keys, "summer_year").orderBy(F.col("daily_peak_mw").desc())
+    return (summer_days(days).where(is_complete_summer("summer_year", as_of))
+            .withColumn("peak_rank", F.rank().over(season)).where(F.col("peak_rank") <= TOP_K)
+            .select(*keys, "summer_year", "ts_utc"))
+
+
 def day_coverage(hourly: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Local dates whose hourly row count differs from a complete day (24, or 23/25 on DST days)."""
     return (

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakwatch.functions.calendar import with_local_calendar
 from peakwatch.functions.stats import mape
 from peakwatch.operators import additive, significance
 from peakwatch.plans.layers import Layers
 from peakwatch.session import cut_lineage
 from peakwatch.sources.outputs import write_csv_extract
+from peakwatch.sources.tables import read_table
 
+HORIZON_HOURS = 168
 PREDICTION_COLUMNS = ["respondent", "zone", "ts_utc", "ts_local", "demand_mw", "forecast_mw", "pred_gam"]
 
 
@@ -45,3 +50,18 @@ def diebold_mariano(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-accuracy test of the additive model against the operator's forecast."""
     _, preds = _model(Layers(spark, data_dir))
     return significance.diebold_mariano(preds)
+
+
+def forecast_coming_week(spark: SparkSession, data_dir: str,
+                         cutoff: dt.datetime = dt.datetime(2025, 8, 15, 23)) -> DataFrame:
+    """Demand per zone for the 168 hours after ``cutoff``, from the history up to it and forecast temperatures."""
+    keys = ["respondent", "zone"]
+    hours = with_local_calendar(
+        read_table(spark, data_dir, "zone_hours").withColumn("ts_utc", F.col("ts_utc").cast("timestamp_ntz"))
+        .where(F.col("temp_c").isNotNull()).withColumnRenamed("temp_c", "temp_composite_c")
+        .dropDuplicates([*keys, "ts_utc"]))
+    last = F.lit(cutoff).cast("timestamp_ntz")
+    coefs = additive.fit(additive.model_rows(hours.where(F.col("ts_utc") <= last)), train_last_year=None)
+    week = hours.where((F.col("ts_utc") > last) & (F.col("ts_utc") <= F.lit(cutoff + dt.timedelta(hours=HORIZON_HOURS)).cast("timestamp_ntz")))
+    predicted = additive.predict(week.withColumn("doy", F.dayofyear("ts_local")), coefs, test_year=None)
+    return predicted.select(*keys, "ts_utc", "forecast_mw", F.col("pred_gam").alias("predicted_mw"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from peakwatch.operators import demand, versions
 from peakwatch.operators import weather as weather_ops
 from peakwatch.plans.layers import Layers
+from peakwatch.session import cut_lineage
 from peakwatch.sources.outputs import write_table
-from peakwatch.sources.tables import GridTables
+from peakwatch.sources.tables import GridTables, read_table
 
 
 def latest_complete_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,21 @@ def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days with hours that no aligned reading covers, per zone."""
     lay = Layers(spark, data_dir)
     return weather_ops.station_gaps(lay.station_hourly, lay.tables.weather_stations, lay.keys)
+
+
+def patch_quarantined_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid series plus quarantined demand and forecast hours that the bulk balance files correct.
+
+    Rows that stay quarantined are written with their reason; landed rows are left as they are.
+    """
+    lay = Layers(spark, data_dir)
+    looked_up = cut_lineage(demand.with_adjusted_values(
+        lay.classified_demand, read_table(spark, data_dir, "balance_hours"), lay.keys))
+    write_table(demand.quarantine_rows(looked_up.where("adjusted_mw IS NULL"), lay.keys), "demand_still_quarantined")
+    hour = [*lay.keys, "series_type", "ts_utc"]
+    valid = lay.demand_long.select(*hour, "value_mw", F.lit("api").alias("value_source"),
+                                   F.lit(None).cast("timestamp_ntz").alias("patched_at"))
+    patched = looked_up.where("adjusted_mw IS NOT NULL").select(
+        *hour, F.col("adjusted_mw").alias("value_mw"), F.lit("bulk_adjusted").alias("value_source"),
+        F.current_timestamp().cast("timestamp_ntz").alias("patched_at"))
+    return valid.unionByName(patched)

@@ -1,4 +1,4 @@
-"""Raw paginated demand responses: flatten pages into landed rows, validate envelopes.
+"""Raw paginated demand responses: flatten pages into landed rows.
 
 Pages are files ``<run_id>/<series>/page_NNN_offset_NNNNNN.json`` holding
 ``{"response": {"total": ..., "data": [...]}}``.  They are read with an
@@ -8,7 +8,7 @@ pass runs over the files; lineage comes from the file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_SCHEMA = "response struct<total string, data array<map<string, string>>>"
@@ -62,35 +62,3 @@ def scan_json_pages(spark: SparkSession, pages_glob: str, loaded_at=None) -> Dat
         F.element_at(m, F.lit("value")).alias("value"),
         _first_present(m, FIELD_SPELLINGS["value_units"]).alias("value_units"),
         sorted_row.alias("raw_row"), loaded.alias("loaded_at_utc"))
-
-
-def check_pages(spark: SparkSession, pages_glob: str) -> DataFrame:
-    """Per run and series: page count, row sum, period range and envelope violations.
-
-    Rules: every page has a total and data; the total is the same on every
-    page; no page before the last is empty; rows over all pages sum to the
-    total.  ``violations`` lists the broken rules (empty when valid).
-    """
-    pages = read_pages(spark, pages_glob).withColumn("n_rows", F.size("data"))
-    last = Window.partitionBy("run_id", "series_type")
-    pages = pages.withColumn("last_page", F.max("source_page").over(last))
-    periods = pages.select("run_id", "series_type", F.explode("data").alias("row")) \
-        .select("run_id", "series_type", F.element_at("row", F.lit("period")).alias("period"))
-    period_range = periods.groupBy("run_id", "series_type").agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period"))
-    summary = pages.groupBy("run_id", "series_type").agg(
-        F.count("*").alias("page_count"),
-        F.sum(F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint").alias("row_sum"),
-        F.countDistinct("total").alias("n_totals"),
-        F.max("total").alias("total_text"),
-        F.count_if(F.col("total").isNull() | F.col("data").isNull()).alias("bad_envelopes"),
-        F.count_if((F.col("n_rows") == 0) & (F.col("source_page") < F.col("last_page"))).alias("early_empty"))
-    total = F.col("total_text").try_cast("bigint")
-    violations = F.array_compact(F.array(
-        F.when(F.col("bad_envelopes") > 0, F.lit("missing_envelope")),
-        F.when(F.col("n_totals") > 1, F.lit("total_changed")),
-        F.when(F.col("early_empty") > 0, F.lit("early_empty_page")),
-        F.when(~F.col("row_sum").eqNullSafe(total), F.lit("rows_vs_total"))))
-    return summary.join(period_range, ["run_id", "series_type"], "left").select(
-        "run_id", "series_type", "page_count", total.alias("server_total"), "row_sum",
-        "first_period", "last_period", violations.alias("violations"))

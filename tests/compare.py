@@ -9,14 +9,12 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from peakwatch.sources.tables import TABLES
-
 
 def duckdb_result(data_dir: Path, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    for path in data_dir.glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 

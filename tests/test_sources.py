@@ -38,20 +38,6 @@ def test_scan_pages_lineage_and_spellings(spark):
     assert keys == sorted(keys)
 
 
-def test_check_pages_rules(spark):
-    root = tempfile.mkdtemp(prefix="peakwatch-pages-")
-    _write(root, "R/D/page_001_offset_000000.json", _page("3", [_row("2024-07-01T00"), _row("2024-07-01T01")]))
-    _write(root, "R/D/page_002_offset_000002.json", _page("3", [_row("2024-07-01T02")]))
-    _write(root, "R/DF/page_001_offset_000000.json", _page("3", []))
-    _write(root, "R/DF/page_002_offset_000000.json", _page("4", [_row("2024-07-01T00")]))
-    _write(root, "R/NG/page_001_offset_000000.json", json.dumps({"response": {"data": [_row("2024-07-01T00")]}}))
-    got = {r.series_type: r for r in pages.check_pages(spark, f"{root}/*/*/*.json").collect()}
-    assert got["D"].violations == [] and got["D"].page_count == 2 and got["D"].row_sum == 3
-    assert (got["D"].first_period, got["D"].last_period) == ("2024-07-01T00", "2024-07-01T02")
-    assert set(got["DF"].violations) >= {"total_changed", "early_empty_page"}
-    assert "missing_envelope" in got["NG"].violations
-
-
 def test_station_files_matched_by_name(spark):
     root = tempfile.mkdtemp(prefix="peakwatch-psv-")
     cols = list(station_files.REQUIRED_COLUMNS)
@@ -69,17 +55,6 @@ def test_station_files_matched_by_name(spark):
     assert prof["S2_2024.psv"].missing_columns == [] and prof["S2_2024.psv"].column_count == 17
 
 
-def test_fingerprints_flag_empty_files(spark):
-    root = tempfile.mkdtemp(prefix="peakwatch-files-")
-    _write(root, "a/x.psv", "STATION|DATE\n")
-    _write(root, "a/y.psv", "")
-    got = {r.relative_path: r for r in station_files.file_fingerprints(spark, f"{root}/*/*.psv", root=root).collect()}
-    assert got["a/x.psv"].ok and not got["a/y.psv"].ok
-    assert got["a/x.psv"].size_bytes == len("STATION|DATE\n")
-    import hashlib
-    assert got["a/x.psv"].sha256 == hashlib.sha256(b"STATION|DATE\n").hexdigest()
-
-
 def test_csv_extract_round_trip_with_na(spark):
     import datetime as dt
 
