@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, blocked cosine products, one representative for each group.
 
-Every vector lives in the cell of its nearest centroid and also visits its next
-nearest ones.  Cosines are computed between the blocks of a cell, so a crowded
-cell becomes more tasks, not a larger one.
+Every vector lives in the cell of its nearest centroid and visits each cell of a
+smaller number in which a linked vector may live.  Residents and visitors are
+compared in blocks, so a crowded cell becomes more tasks, not a larger one.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from peakwatch.llm.components import connected_components
 from peakwatch.llm.tables import materialise
 
-CELL_ROWS = 1500
-BLOCK_ROWS = 1500
-VISITS = 4
+CELL_ROWS = 2000
+HOST_ROWS = 2000
+GUEST_ROWS = 3000
+CERTAINTY = 4.0
 SAMPLE_ROWS = 20_000
 
 
@@ -43,29 +44,42 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def cells_of(unit: np.ndarray, centroids: np.ndarray, threshold: float, certainty: float) -> list[np.ndarray]:
+    """For each unit vector its home cell, followed by the cells of smaller numbers that it visits.
+
+    A linked vector differs by at most the sine of the threshold's angle, and
+    lives elsewhere only if that difference, seen along the line between the
+    two centroids, outweighs this vector's preference for its own.  A share of
+    ``certainty`` / sqrt(dimensions) of the difference is taken to lie there:
+    so many standard deviations for differences of any direction, and all of
+    it, which misses nothing, from sqrt(dimensions) on.
+    """
+    share = min(1.0, certainty / np.sqrt(unit.shape[1])) * np.sqrt(max(0.0, 1 - threshold ** 2))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centroids @ centroids.T)) * share + 1e-9
+    found = []
+    for at in range(0, len(unit), 1000):
+        near = unit[at:at + 1000] @ centroids.T
+        home = near.argmax(axis=1)
+        preference = near.max(axis=1, keepdims=True) - near
+        visited = (preference <= apart[home]) & (np.arange(len(centroids)) < home[:, None])
+        found += [np.concatenate([[h], np.flatnonzero(v)]).astype(np.int32) for h, v in zip(home, visited)]
+    return found
+
+
 def block_links(batch: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """``node``, ``links`` and ``root`` for the vectors of two blocks of one cell (or of one block with itself).
+    """``node``, ``links`` and ``root`` for the hosts and guests of one cell that are compared together.
 
-    A pair counts if one of the two lives in the cell.  Where both cells would
-    find a pair, the one with the smaller number counts it.  ``root`` is the
-    smallest node connected by the pairs found here.
+    Hosts are residents of the cell; guests are its residents and visitors.  Two
+    residents meet twice, and count where the host is the smaller node.
+    ``root`` is the smallest node connected by the pairs found here.
     """
-    same = batch["low"].iat[0] == batch["high"].iat[0]
-    cell = int(batch["cell"].iat[0])
     batch = batch.sort_values("node", ignore_index=True)
-    unit, home = _matrix(batch["vector"]), batch["home"].to_numpy()
-    visits, copies = np.stack(batch["cells"].to_list()), batch["copies"].to_numpy()
-    first = np.flatnonzero(batch["block"] == batch["low"])
-    second = first if same else np.flatnonzero(batch["block"] == batch["high"])
+    unit, nodes = _matrix(batch["vector"]), batch["node"].to_numpy()
+    copies, visitor = batch["copies"].to_numpy(), batch["visitor"].to_numpy(bool)
+    first, second = np.flatnonzero(batch["host"]), np.flatnonzero(~batch["host"].to_numpy(bool))
     a, b = np.nonzero(unit[first] @ unit[second].T >= threshold)
     a, b = first[a], second[b]
-    keep = a < b if same else a != b
-    a, b = a[keep], b[keep]
-    lives_a, lives_b = home[a] == cell, home[b] == cell
-    other = np.where(lives_a, home[b], home[a])
-    resident = np.where(lives_a, a, b)
-    seen_there = (visits[resident] == other[:, None]).any(axis=1)
-    keep = lives_a & lives_b | (lives_a | lives_b) & (~seen_there | (cell < other))
+    keep = visitor[b] | (nodes[a] < nodes[b])
     a, b = a[keep], b[keep]
     links = np.bincount(a, copies[b], len(batch)) + np.bincount(b, copies[a], len(batch))
     root = np.arange(len(batch))
@@ -77,12 +91,11 @@ def block_links(batch: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if (before == root).all():
             break
     linked = links > 0
-    nodes = batch["node"].to_numpy()
     return pd.DataFrame({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": nodes[root[linked]]})
 
 
 def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "vec_id", threshold: float = 0.95,
-                    cell_rows: int = CELL_ROWS, visits: int = VISITS) -> DataFrame:
+                    cell_rows: int = CELL_ROWS, certainty: float = CERTAINTY) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every vector.
 
     Links join vectors with a cosine of at least ``threshold``.  Vectors that
@@ -90,6 +103,8 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
     nothing, as do vectors of different lengths.  Equal vectors are compared
     once and count as often as they occur.  The centroids come from a bounded
     sample of ``SAMPLE_ROWS`` vectors; all vectors are indexed and compared.
+    ``certainty`` says how far around its cell a vector looks for links (see
+    ``cells_of``); from the square root of the dimensions on, none can be missed.
     A null key is its own component.
     """
     value = F.col("vector")
@@ -100,7 +115,7 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
     sizes = {r[0]: r[1] for r in nodes.groupBy(F.size("vector")).count().collect()}
     found = None
     for length, count in sorted(sizes.items()):
-        part = _cell_links(nodes.where(F.size("vector") == length), count, threshold, cell_rows, visits)
+        part = _cell_links(nodes.where(F.size("vector") == length), count, threshold, cell_rows, certainty)
         found = part if found is None else found.unionAll(part)
     result = rows.select(F.col("id"), F.when(usable & F.col("id").isNotNull(), value).alias("vector"))
     if found is None:
@@ -117,31 +132,34 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def _cell_links(nodes: DataFrame, count: int, threshold: float, cell_rows: int, visits: int) -> DataFrame:
+def _cell_links(nodes: DataFrame, count: int, threshold: float, cell_rows: int, certainty: float) -> DataFrame:
     """``block_links`` over all cells of vectors of one length."""
     share = min(1.0, SAMPLE_ROWS / count)
     draw = F.pmod(F.xxhash64(F.lit("cells"), "node"), F.lit(1_000_000)) / 1_000_000
     sample = [r[0] for r in nodes.where(draw <= share).select("vector").collect()]
     cells = max(1, min(-(-count // cell_rows), max(1, len(sample) // 8)))
     centroids = spherical_kmeans(_matrix(pd.Series(sample)), cells) if sample else np.eye(1, nodes.first()[0].__len__())
-    visits = min(visits, len(centroids))
 
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            near = _matrix(batch) @ centroids.T
-            top = np.argpartition(-near, visits - 1, axis=1)[:, :visits] if visits < len(centroids) else np.tile(np.arange(visits), (len(near), 1))
-            order = np.argsort(-np.take_along_axis(near, top, axis=1), axis=1, kind="stable")
-            yield pd.Series(list(np.take_along_axis(top, order, axis=1).astype(np.int32)))
-
-    placed = nodes.withColumn("cells", F.pandas_udf(nearest, "array<int>")("vector"))
-    placed = materialise(placed.withColumn("home", F.element_at("cells", 1)))
-    visiting = placed.withColumn("cell", F.explode("cells"))
-    # One row for each cell: how many blocks its residents and visitors fill.
-    blocks = visiting.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = visiting.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
-        F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
-    spread = dealt.withColumn("pair", F.explode(pairs)).select("node", "vector", "copies", "cells", "home", "cell", "block", "pair.low", "pair.high")
+            yield pd.Series(cells_of(_matrix(batch), centroids, threshold, certainty))
+
+    placed = materialise(nodes.withColumn("cells", F.pandas_udf(place, "array<int>")("vector")))
+    guests = placed.select("node", "vector", "copies", F.posexplode("cells").alias("nth", "cell")).withColumn("visitor", F.col("nth") > 0)
+    # One row for each cell: how many blocks its residents and its guests fill.
+    sizes = guests.groupBy("cell").agg(
+        F.ceil(F.count(F.when(~F.col("visitor"), 1)) / HOST_ROWS).cast("int").alias("host_blocks"),
+        F.ceil(F.count("*") / GUEST_ROWS).cast("int").alias("guest_blocks"))
+    dealt = guests.join(F.broadcast(sizes), "cell")
+
+    def in_blocks(rows: DataFrame, own: str, other: str, is_host: bool) -> DataFrame:
+        """Each row in one of its side's blocks, once for each block of the other side."""
+        return (rows.where(F.col("host_blocks") > 0)
+                .withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).cast("int"))
+                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+                .select("node", "vector", "copies", "visitor", F.lit(is_host).alias("host"), "cell", "host_block", "guest_block"))
+
+    spread = in_blocks(dealt.where(~F.col("visitor")), "host", "guest", True).unionAll(in_blocks(dealt, "guest", "host", False))
     kind = nodes.schema["node"].dataType.simpleString()
-    return spread.groupBy("cell", "low", "high").applyInPandas(
+    return spread.groupBy("cell", "host_block", "guest_block").applyInPandas(
         lambda batch: block_links(batch, threshold), f"node {kind}, links long, root {kind}")

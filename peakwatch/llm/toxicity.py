@@ -81,14 +81,14 @@ class ToxicityModel:
         folded = fold(text)
         if not len(self.matcher()):
             return 0.0, 0.0
-        words, free = {}, []
+        words, harmless = {}, set()
         for end, (length, weight) in self.matcher().iter(folded):
             start = end - length + 1
             if weight is None:
-                free.append((start, end))
+                harmless.update(range(start, end))
             else:
                 words[start] = max(weight, words.get(start, 0.0))
-        total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in free))
+        total = sum(w for at, w in words.items() if at not in harmless)
         return math.log1p(total), math.log1p(100 * total / (folded.count(" ") + 1)) if total else 0.0
 
     def score(self, text: str | None) -> float:

@@ -229,3 +229,22 @@ def test_pipeline_keeps_columns_and_removes_copies(spark, docs):
         assert left.columns == columns
     tokens = by_id(corpus_pipeline.STAGES[-1][1](spark, left, ""))
     assert set(range(8)) <= set(tokens) and not {8, 9, 13, 14, 15} & set(tokens)
+
+
+def test_vectors_visit_every_cell_that_can_hold_a_linked_vector():
+    rng = np.random.default_rng(3)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit(rng.normal(size=(4000, 32)))
+    aside = rng.normal(size=near.shape)
+    aside = unit(aside - (aside * near).sum(axis=1, keepdims=True) * near)
+    far = 0.95 * near + np.sqrt(1 - 0.95 ** 2) * aside
+    centroids = embedding_dedup.spherical_kmeans(near, 60)
+    for certainty, missed in ((4.0, 4), (np.sqrt(32), 0)):
+        a, b = (embedding_dedup.cells_of(x, centroids, 0.95, certainty) for x in (near, far))
+        assert sum(x[0] not in y and y[0] not in x for x, y in zip(a, b)) <= missed
+
+
+def test_toxicity_of_a_long_text_full_of_harmless_phrases():
+    model = toxicity.ToxicityModel({" trash ": 2.0})
+    assert model.features("trash can " * 100_000) == (0.0, 0.0)
+    assert model.features("trash can " * 100_000 + "trash talk")[0] > 0
