@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
@@ -51,11 +51,14 @@ def valid_rows(classified: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         "value_units", F.col("run_id").alias("source_run_id"), "source_file", "loaded_at_utc")
 
 
+def hour_served(ts: Column, hours: int = FORECAST_SHIFT_HOURS) -> Column:
+    """The hour that a landed value is about: a forecast's label comes ``hours`` before it."""
+    return F.when(F.col("series_type") == FORECAST_SERIES, ts + F.expr(f"INTERVAL {int(hours)} HOURS")).otherwise(ts)
+
+
 def shift_forecast(long: DataFrame, hours: int = FORECAST_SHIFT_HOURS) -> DataFrame:
     """Moves forecast rows onto the hour they predict; other series keep their hour."""
-    shifted = F.when(F.col("series_type") == FORECAST_SERIES,
-                     F.col("ts_utc") + F.expr(f"INTERVAL {int(hours)} HOURS")).otherwise(F.col("ts_utc"))
-    return long.withColumn("ts_utc", shifted)
+    return long.withColumn("ts_utc", hour_served(F.col("ts_utc"), hours))
 
 
 def pivot_hourly(long: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:

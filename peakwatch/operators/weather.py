@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
@@ -66,6 +66,11 @@ def reading_store(loaded: DataFrame) -> DataFrame:
     return loaded.where(F.col("reason").isNull()).select("station", "ts_utc", "temp_c")
 
 
+def hour_of(ts: Column) -> Column:
+    """The whole hour nearest to ``ts``; minute 30 rounds up."""
+    return F.date_trunc("hour", (ts + F.expr("INTERVAL 30 MINUTES")).cast("timestamp")).cast("timestamp_ntz")
+
+
 def nearest_hour(store: DataFrame) -> DataFrame:
     """Aligns irregular readings to whole UTC hours.
 
@@ -75,8 +80,7 @@ def nearest_hour(store: DataFrame) -> DataFrame:
     aggregation, so only one candidate per station-hour and partition crosses
     the shuffle.
     """
-    hour = F.date_trunc("hour", (F.col("ts_utc") + F.expr("INTERVAL 30 MINUTES")).cast("timestamp")) \
-        .cast("timestamp_ntz")
+    hour = hour_of(F.col("ts_utc"))
     distance = F.abs(F.unix_timestamp(F.col("ts_utc").cast("timestamp")) - F.unix_timestamp(hour.cast("timestamp")))
     return (
         store.where(F.col("temp_c").isNotNull())

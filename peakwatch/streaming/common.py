@@ -15,7 +15,7 @@ def stream_glob(path: str) -> str:
 
 
 def stream_dir(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/streams/{name}"
+    return f"{output_root(spark)}/monthly-streams/{name}"
 
 
 def store_batch(batch: DataFrame, batch_id: int, store_path: str, partition_cols=()) -> None:

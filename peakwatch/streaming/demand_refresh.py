@@ -1,8 +1,8 @@
 """Keep the wide hourly demand table current while landed rows and runs keep arriving.
 
-Late revisions are handled by recomputing the touched zones' current
-versions from every stored row, so a newer version replaces the old value
-of its hour whatever order the rows arrived in.
+Late revisions are handled by choosing the current versions of the touched
+months from every stored row, so a newer version replaces the old value of its
+hour whatever order the rows arrived in.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.parsing import parse_hour_period
 from peakwatch.operators import demand, versions
-from peakwatch.sources.outputs import path_exists, read_partitioned
-from peakwatch.streaming.common import (
-    read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
-    with_placeholders)
+from peakwatch.streaming.common import stream_dir
+from peakwatch.streaming.monthly import refresh_months
 
 WIDE_SCHEMA = ("ts_utc timestamp_ntz, demand_mw double, demand_forecast_mw double, net_generation_mw double, "
                "total_interchange_mw double, series_count bigint")
@@ -23,43 +22,25 @@ WIDE_COLUMNS = ["ts_utc", "demand_mw", "demand_forecast_mw", "net_generation_mw"
                 "series_count"]
 
 
-def _run_fingerprint(runs: DataFrame, keys) -> DataFrame:
-    """Per zone, a digest of its complete runs and their completion times."""
-    done = runs.where(F.col("status") == "complete").select(
-        *keys, F.concat_ws("@", "run_id", F.coalesce(F.col("completed_at_utc").cast("string"), F.lit(""))).alias("r"))
-    return done.groupBy(*keys).agg(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("r"))), 256).alias("fp"))
+def completion_states(runs: DataFrame) -> DataFrame:
+    """``run_id``, ``state``: when each complete run was completed."""
+    completed = F.coalesce(F.col("completed_at_utc").cast("string"), F.lit(""))
+    return versions.completed_runs(runs).groupBy("run_id").agg(F.to_json(F.sort_array(F.collect_set(completed))).alias("state"))
 
 
 def refresh_demand(spark: SparkSession, landed_source: str, runs_path: str, name: str = "demand_refresh",
                    keys=DEFAULT_KEYS, schema=None) -> DataFrame:
     """Run the refresh stream until the landed source is drained; returns the wide table."""
     keys = list(keys)
-    base = stream_dir(spark, name)
-    store_path, table_path, fp_path = f"{base}/landed_store", f"{base}/demand_hourly", f"{base}/run_fingerprints"
-    source = spark.readStream.schema(schema).parquet(landed_source)
 
-    def refresh(zones: DataFrame):
-        runs = spark.read.parquet(runs_path)
-        rows = read_touched(spark, store_path, zones, keys).drop("batch_id")
-        current = versions.latest_version(rows, runs, keys)
+    def build(rows: DataFrame) -> DataFrame:
+        current = versions.latest_version(rows, spark.read.parquet(runs_path), keys)
         wide = demand.hourly_demand(demand.valid_rows(demand.classify_current(current), keys), keys)
-        replace_key_partitions(with_placeholders(wide.select(*keys, *WIDE_COLUMNS), zones, keys), table_path, keys)
-        replace_key_partitions(_run_fingerprint(runs, keys).join(zones, keys, "left_semi"), fp_path, keys)
-
-    def handle(batch: DataFrame, batch_id: int):
-        store_batch(batch, batch_id, store_path, keys)
-        refresh(batch.select(*keys).distinct())
-
-    run_until_drained(source, handle, f"{base}/checkpoint")
-    if not path_exists(spark, table_path):
-        key_schema = ", ".join(f"{k} string" for k in keys)
-        return spark.createDataFrame([], f"{key_schema}, {WIDE_SCHEMA}")
-    # Zones whose complete runs changed after they were last refreshed.
-    runs = spark.read.parquet(runs_path)
-    stored_zones = read_partitioned(spark, store_path, keys).select(*keys).distinct()
-    seen = read_partitioned(spark, fp_path, keys).withColumnRenamed("fp", "fp_seen")
-    stale = (stored_zones.join(_run_fingerprint(runs, keys), keys, "left").join(seen, keys, "left")
-             .where(~F.col("fp").eqNullSafe(F.col("fp_seen"))).select(*keys))
-    if stale.limit(1).count() > 0:
-        refresh(stale)
-    return read_partitioned(spark, table_path, keys).where(F.col("ts_utc").isNotNull()).select(*keys, *WIDE_COLUMNS)
+        return wide.select(*keys, *WIDE_COLUMNS)
+
+    landed = spark.readStream.schema(schema).parquet(landed_source)
+    table = refresh_months(landed, stream_dir(spark, name), demand.hour_served(parse_hour_period("period")),
+                           lambda: {"run_id": completion_states(spark.read.parquet(runs_path))}, build)
+    if table is None:
+        return spark.createDataFrame([], ", ".join(f"{k} string" for k in keys) + f", {WIDE_SCHEMA}")
+    return table.select(*keys, *WIDE_COLUMNS)

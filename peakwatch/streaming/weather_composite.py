@@ -1,59 +1,56 @@
 """Maintain the hourly temperature composite per zone while station readings stream in.
 
-Each batch's lines are stored under the batch id; the zones of the stations
-in the batch are recomputed from all stored lines of their loaded run.
+A reading counts for its nearest hour.  The months of new readings are
+recomputed, and those with readings of a run that was loaded or replaced, or of
+a station whose zone or weight changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakwatch import DEFAULT_KEYS
+from peakwatch.functions.parsing import parse_obs_time
 from peakwatch.operators import weather
-from peakwatch.sources.outputs import path_exists, read_partitioned
-from peakwatch.streaming.common import (
-    read_touched, replace_key_partitions, run_until_drained, store_batch, stream_dir,
-    with_placeholders)
+from peakwatch.streaming.common import stream_dir
+from peakwatch.streaming.monthly import refresh_months
+
+COMPOSITE_COLUMNS = ["ts_utc", "temp_composite_c", "n_stations"]
+
+
+def loaded_states(runs: DataFrame, keys) -> DataFrame:
+    """``run_id``, ``state``: the zones that load each run."""
+    zones = F.to_json(F.struct(*keys))
+    return weather.loaded_weather_runs(runs, keys).groupBy("run_id").agg(F.to_json(F.sort_array(F.collect_set(zones))).alias("state"))
+
+
+def station_states(stations: DataFrame, keys) -> DataFrame:
+    """``station_id``, ``state``: all zones and weights of each station, whose short name may cover several ids."""
+    entry = F.to_json(F.struct("station_id", "station", *keys, "weight"))
+    entries = F.collect_list(entry).over(Window.partitionBy("station"))
+    return (stations.select("station_id", F.to_json(F.sort_array(entries)).alias("entries"))
+            .groupBy("station_id").agg(F.to_json(F.sort_array(F.collect_set("entries"))).alias("state")))
 
 
 def refresh_weather(spark: SparkSession, readings_source: str, runs_path: str, stations_path: str,
                     name: str = "weather_composite", keys=DEFAULT_KEYS, schema=None) -> DataFrame:
+    """Run the refresh stream until the readings are drained; returns the composite table."""
     keys = list(keys)
-    base = stream_dir(spark, name)
-    store_path, table_path, seen_path = f"{base}/readings_store", f"{base}/weather_hourly", f"{base}/loaded_runs"
-    source = spark.readStream.schema(schema).parquet(readings_source)
 
-    def refresh(zones: DataFrame):
-        stations = spark.read.parquet(stations_path)
-        loaded = weather.loaded_weather_runs(spark.read.parquet(runs_path), keys).join(zones, keys, "left_semi")
-        zone_stations = stations.join(zones, keys, "left_semi").select("station_id")
-        lines = read_touched(spark, store_path, zone_stations, ["station_id"]).drop("batch_id")
-        classified = weather.loaded_readings(weather.classify_readings(lines, stations), loaded, keys)
-        composite = weather.weighted_composite(weather.nearest_hour(weather.reading_store(classified)),
-                                               stations, keys).join(zones, keys, "left_semi")
-        replace_key_partitions(with_placeholders(composite, zones, keys), table_path, keys)
-        replace_key_partitions(loaded.join(zones, keys, "left_semi"), seen_path, keys)
-
-    def handle(batch: DataFrame, batch_id: int):
-        store_batch(batch, batch_id, store_path, ("station_id",))
+    def lookups() -> dict[str, DataFrame]:
+        return {"run_id": loaded_states(spark.read.parquet(runs_path), keys),
+                "station_id": station_states(spark.read.parquet(stations_path), keys)}
+
+    def build(rows: DataFrame) -> DataFrame:
         stations = spark.read.parquet(stations_path)
-        refresh(batch.select("station_id").distinct().join(stations, "station_id").select(*keys).distinct())
-
-    run_until_drained(source, handle, f"{base}/checkpoint")
-    key_schema = ", ".join(f"{k} string" for k in keys)
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], f"{key_schema}, ts_utc timestamp_ntz, temp_composite_c double, "
-                                         "n_stations bigint")
-    # Zones whose loaded run changed after they were last refreshed.
-    current = weather.loaded_weather_runs(spark.read.parquet(runs_path), keys)
-    seen = read_partitioned(spark, seen_path, keys).where(F.col("run_id").isNotNull()).withColumnRenamed("run_id", "seen_run")
-    stations = spark.read.parquet(stations_path)
-    stored = read_partitioned(spark, store_path, ["station_id"]).select("station_id").distinct().join(stations, "station_id") \
-        .select(*keys).distinct()
-    stale = (stored.join(current, keys, "left").join(seen, keys, "left")
-             .where(~F.col("run_id").eqNullSafe(F.col("seen_run"))).select(*keys))
-    if stale.limit(1).count() > 0:
-        refresh(stale)
-    return read_partitioned(spark, table_path, keys).where(F.col("ts_utc").isNotNull()) \
-        .select(*keys, "ts_utc", "temp_composite_c", "n_stations")
+        loaded = weather.loaded_weather_runs(spark.read.parquet(runs_path), keys)
+        readings = weather.reading_store(weather.loaded_readings(weather.classify_readings(rows, stations), loaded, keys))
+        return weather.weighted_composite(weather.nearest_hour(readings), stations, keys).select(*keys, *COMPOSITE_COLUMNS)
+
+    readings = spark.readStream.schema(schema).parquet(readings_source)
+    table = refresh_months(readings, stream_dir(spark, name), weather.hour_of(parse_obs_time("obs_date")), lookups, build)
+    if table is None:
+        return spark.createDataFrame([], ", ".join(f"{k} string" for k in keys)
+                                     + ", ts_utc timestamp_ntz, temp_composite_c double, n_stations bigint")
+    return table.select(*keys, *COMPOSITE_COLUMNS)
