@@ -22,7 +22,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+#: Documents whose ids are held at a time.
+PIECE_ROWS = 250
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
@@ -176,13 +178,14 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", with_ids: b
             _LOADED[name] = WordBpe(json.loads(shipped.value))
         bpe = _LOADED[name]
         for texts in batches:
-            rows = []
-            for t in texts:
-                ids = bpe.encode(t)
-                decoded = bpe.decode(ids).encode()
-                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest(),
-                             *[ids.astype(np.int32)] * with_ids))
-            yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields])
+            for at in range(0, len(texts), PIECE_ROWS):
+                rows = []
+                for t in texts.iloc[at:at + PIECE_ROWS]:
+                    ids = bpe.encode(t)
+                    decoded = bpe.decode(ids).encode()
+                    rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest(),
+                                 *[ids.astype(np.int32)] * with_ids))
+                yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields])
 
     names = [f.split()[0] for f in fields]
     others = [F.col(f"`{c}`") for c in docs.columns if c not in names]
