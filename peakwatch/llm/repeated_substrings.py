@@ -126,7 +126,9 @@ def match_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
 
     Whole grams are gathered into texts of about ``PART_BYTES``.  The pieces of
     a gram with more than that in different pieces are not gathered: their
-    windows are returned with a digest each, to be matched by grouping.
+    windows are returned with a digest each, to be matched by grouping.  Pieces
+    with copies are repeats as a whole; their windows name no piece and only
+    show that others repeat them.
     """
     held: list[tuple[int, int, int, bytes]] = []
     held_bytes, gram_from, gram_bytes, crowded = 0, 0, 0, None
@@ -141,10 +143,12 @@ def match_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
 
     def windows(row: tuple) -> pd.DataFrame:
         gram, piece, copies, text = row
-        starts = np.arange(len(text) - length + 1) if copies == 1 else np.array([0])
-        return pd.DataFrame({"gram": gram, "piece": piece, "start": starts, "stop": starts + length if copies == 1 else len(text),
-                             "digest": [xxhash.xxh3_64_intdigest(text[a:a + length]) >> 1 for a in starts.tolist()]
-                             if copies == 1 else None})
+        starts = np.arange(len(text) - length + 1)
+        digests = [xxhash.xxh3_64_intdigest(text[a:a + length]) >> 1 for a in starts.tolist()]
+        if copies == 1:
+            return pd.DataFrame({"gram": gram, "piece": piece, "start": starts, "stop": starts + length, "digest": digests})
+        return pd.DataFrame({"gram": gram, "piece": pd.array([piece] + [None] * len(starts), "Int64"), "start": np.append(0, starts),
+                             "stop": np.append(len(text), starts + length), "digest": pd.array([None, *digests], "Int64")})
 
     for batch in batches:
         for row in zip(batch["gram"].tolist(), batch["id"].tolist(), batch["copies"].tolist(), batch["piece"]):
@@ -210,7 +214,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", le
         lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, digest long"))
     windows = spans.where("digest is not null")
     again = windows.groupBy("gram", "digest").count().where("count > 1").select("gram", "digest")
-    found = (spans.where("digest is null").drop("digest").unionAll(windows.join(again, ["gram", "digest"]).select("gram", "piece", "start", "stop"))
+    repeated = windows.where("piece is not null").join(again, ["gram", "digest"]).select("gram", "piece", "start", "stop")
+    found = (spans.where("digest is null").drop("digest").unionAll(repeated)
              .select("gram", "piece", F.col("start").alias("from"), F.col("stop").alias("to")))
     occurrences = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), F.xxhash64(content(p)).alias("piece"), p["start"].alias("at")))
     removed = (texts.select("key", "version", F.explode(occurrences).alias("p")).select("key", "version", "p.*")

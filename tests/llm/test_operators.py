@@ -102,6 +102,19 @@ def test_crowded_grams_are_matched_by_digest(monkeypatch):
     assert set(repeated.piece) == set(range(50)) and len(rows[rows.piece == 50]) == 21
 
 
+def test_a_crowded_gram_matches_single_texts_with_copied_ones(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    sea = letters(1_000_000)
+    lowest = int(byte_hash.gear_hash(np.frombuffer(sea.encode(), np.uint8), 64)[63:].argmin())
+    gram = sea[lowest:lowest + 64]
+    texts = [letters(136) + gram + letters(136) for _ in range(3300)]
+    texts += [texts[0], texts[0][:240] + letters(96)]
+    found = by_id(repeated_substrings.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    rows = [tuple(found[k][c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for k in range(len(texts))]
+    assert rows == brute.without_repeats(texts) and rows[-1][1] == 240
+
+
 def test_shared_passages_are_cut_once_and_unique_text_stays(docs, texts):
     found = by_id(chunk_dedup.remove_repeats(docs))
     assert [found[k]["text"] for k in range(8)] == texts[:8]
