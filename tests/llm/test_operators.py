@@ -244,6 +244,14 @@ def test_pipeline_keeps_columns_and_removes_copies(spark, docs):
     assert set(range(8)) <= set(tokens) and not {8, 9, 13, 14, 15} & set(tokens)
 
 
+def test_token_ids_carry_their_place_in_the_mix(spark):
+    import corpus_pipeline
+    rows = [(k, f"text {k}", None, "big" if k % 5 else "small", 0) for k in range(400)]
+    mixed = corpus_pipeline.order_by_mix(spark, spark.createDataFrame(rows, SCHEMA), "")
+    tokens = corpus_pipeline.encode_tokens(spark, mixed.repartition(5, "doc_id"), "")
+    assert [r.doc_id for r in tokens.repartition(3).orderBy("position").collect()] == [r.doc_id for r in mixed.collect()]
+
+
 def test_vectors_visit_every_cell_that_can_hold_a_linked_vector():
     rng = np.random.default_rng(3)
     unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
