@@ -244,6 +244,15 @@ def test_pipeline_keeps_columns_and_removes_copies(spark, docs):
     assert set(range(8)) <= set(tokens) and not {8, 9, 13, 14, 15} & set(tokens)
 
 
+def test_one_document_of_each_group_stays_where_ids_repeat_or_are_null(spark):
+    import corpus_pipeline
+    a, b, c, d = (prose(k, 80) for k in range(60, 64))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (3, c), (3, d)]
+    table = spark.createDataFrame([(k, t, None, "s", len(t)) for k, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, b), (1, a), (2, c), (3, d)]
+
+
 def test_token_ids_carry_their_place_in_the_mix(spark):
     import corpus_pipeline
     rows = [(k, f"text {k}", None, "big" if k % 5 else "small", 0) for k in range(400)]
