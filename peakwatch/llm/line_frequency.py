@@ -71,14 +71,15 @@ def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def line_rows(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:
-    """``key``, ``host``, ``line`` and ``copy`` (hashes of the normalised line and of the text), ``chars`` for each line with a word.
+def line_hash(line: Column) -> Column:
+    """Hash of a line in lower case, with white space runs as one space."""
+    return F.xxhash64(F.lower(F.regexp_replace(F.trim(F.translate(line, SPACES, " " * len(SPACES))), " +", " ")))
 
-    Lines are compared in lower case, with white space runs as one space.
-    """
-    normal = lambda x: F.xxhash64(F.lower(F.regexp_replace(F.trim(F.translate(x, SPACES, " " * len(SPACES))), " +", " ")))
+
+def line_rows(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:
+    """``key``, ``host``, ``line`` and ``copy`` (hashes of the normalised line and of the text), ``chars`` for each line with a word."""
     lines = F.transform(F.split(F.col(text), "\n"), lambda x: F.struct(
-        normal(x).alias("line"), F.length(F.translate(x, SPACES, "")).alias("chars")))
+        line_hash(x).alias("line"), F.length(F.translate(x, SPACES, "")).alias("chars")))
     return (docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.xxhash64(text).alias("copy"),
                         F.explode(F.filter(lines, lambda x: x["chars"] > 0)).alias("x")).select("key", "host", "copy", "x.*"))
 
@@ -91,21 +92,25 @@ def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id",
                     max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """``text_rules`` for each document, with ``frequent_chars`` and ``kept``.
+    """``text_rules`` for each document, with its text without frequent lines, ``frequent_chars`` and ``kept``.
 
     ``frequent_chars`` are the characters in lines that the host repeats over
     more than ``max_documents`` documents.  A document is kept if it passes the
     text rules and at least ``min_left`` of its characters remain without those
-    lines.  Null is a host of its own.  Rows that repeat a key share their
-    frequent characters.
+    lines.  The rules count the text as it was.  Null is a host of its own.
+    Rows that repeat a key share their frequent lines and characters; rows
+    without a key keep all lines.
     """
     lines = materialise(line_rows(docs, text, host, key))
     same = F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("frequent"))
-    lost = lines.join(frequent_lines(lines, max_documents), same).groupBy("key").agg(F.sum("chars").alias("frequent_chars"))
-    names = [c for c in docs.columns if c not in (text, "frequent_chars", "kept", "_lost")]
+    lost = lines.join(frequent_lines(lines, max_documents), same).groupBy("key").agg(
+        F.sum("chars").alias("frequent_chars"), F.collect_set("line").alias("_lost"))
+    names = [c for c in docs.columns if c not in ("frequent_chars", "kept", "_lost")]
     ruled = text_rules(docs, text).select(*[F.col(f"`{c}`") for c in dict.fromkeys(
         [*names, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"])])
     left = F.col("word_chars") - F.col("frequent_chars") >= min_left * F.col("word_chars")
+    rest = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_lost", line_hash(x))), "\n")
     return (ruled.join(lost.withColumnRenamed("key", "_key"), F.col(key) == F.col("_key"), "left").drop("_key")
             .withColumn("frequent_chars", F.coalesce("frequent_chars", F.lit(0).cast("long")))
-            .withColumn("kept", ~F.col("base_failed") & left))
+            .withColumn("kept", ~F.col("base_failed") & left)
+            .withColumn(text, F.when(F.col("_lost").isNull(), F.col(text)).otherwise(rest)).drop("_lost"))

@@ -61,6 +61,12 @@ def test_frequent_lines_deplete_documents_but_copies_do_not_count(spark):
     assert not any(kept[k] for k in range(6)) and kept[6] and kept[20] and all(kept[10 + k] for k in range(9))
 
 
+def test_frequent_lines_are_removed_from_the_text(spark):
+    rows = [(k, f"Read  MORE\n\n{prose(k, 60)}\nread more\nend {k}\n", None, "a", 0) for k in range(6)] + [(6, "read more\nx", None, "b", 0), (7, None, None, "a", 0)]
+    found = by_id(line_frequency.judge_documents(spark.createDataFrame(rows, SCHEMA), max_documents=4))
+    assert [found[k]["text"] for k in range(8)] == [*(f"\n{prose(k, 60)}\nend {k}\n" for k in range(6)), "read more\nx", None]
+
+
 def test_simhash_groups_match_all_pairs(docs, texts):
     prints = [brute.fingerprint(t) for t in texts]
     want = brute.components(list(range(len(texts))), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
