@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.llm import (
-    bpe, chunk_dedup, embedding_dedup, language_id, line_frequency, mixing, repeated_substrings, simhash, toxicity, url_filter,
+    bpe, byte_bpe, chunk_dedup, embedding_dedup, language_id, line_frequency, mixing, repeated_substrings, simhash, token_alignment,
+    toxicity, url_filter,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Host and path rules of the crawl policy; the longest that fits wins.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
@@ -92,3 +96,16 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mix that lifts small sources."""
     docs = read(spark, data_dir, "documents", "doc_id", "source")
     return mixing.mix(docs, mixing.tempered_weights(docs))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How byte-level tokens and pieces overlap in every document, and how common their pairs are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(read(spark, data_dir, "documents", "doc_id", "text"),
+                                            os.path.join(folder, BYTE_TOKENIZER_FILE), os.path.join(folder, PIECE_MODEL_FILE))
+
+
+def tokenize_bytes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level token count and digests of ids and decoded text for every document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_RANKS_FILE)
+    return byte_bpe.encode_documents(read(spark, data_dir, "documents", "doc_id", "text"), path, with_ids=False).drop("text")
