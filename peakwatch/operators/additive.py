@@ -159,8 +159,8 @@ def predict(rows: DataFrame, coefs: DataFrame, keys=DEFAULT_KEYS, test_year: int
     kept = [*keys, "ts_utc", "ts_local", "demand_mw", "forecast_mw"]
 
     def score(hours: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
-        if hours.empty or fitted.empty:
-            return pd.DataFrame({c: [] for c in [*kept, "pred_gam"]})
+        if hours.empty or fitted.empty:  # a key that only one side has; its columns keep their types
+            return hours[kept].head(0).assign(pred_gam=0.0)
         model = fitted.iloc[0]
         return hours[kept].assign(pred_gam=_design_of(hours, model["t_lo"], model["t_hi"]) @ np.asarray(model["coef"], float))
 
