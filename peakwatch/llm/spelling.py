@@ -24,6 +24,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH, MIN_COUNT = 6, 5
 #: How many times as frequent as a variant its usual form has to be.
 DOMINANCE = 5
+WORDS_AT_ONCE = 2000
 
 
 def count_words(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -34,7 +35,7 @@ def count_words(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGT
             .where(F.col("n") >= min_count))
 
 
-def node_numbers(word: str) -> np.ndarray:
+def node_numbers(word: str) -> list[int]:
     """Numbers of the trie nodes that ``word`` passes, root first.
 
     A node's number hashes its letter with the parent's number as seed, so
@@ -43,7 +44,7 @@ def node_numbers(word: str) -> np.ndarray:
     numbers = [0]
     for letter in word:
         numbers.append(xxhash.xxh3_64_intdigest(letter, numbers[-1]))
-    return np.array(numbers, np.uint64).view(np.int64)
+    return numbers
 
 
 def node_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,25 +54,18 @@ def node_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     skipping any letter of a run gives the same shorter word, which must count once.
     """
     for batch in batches:
-        for number, word, n in zip(batch["id"].tolist(), batch["word"], batch["n"].tolist()):
-            before, after = node_numbers(word), node_numbers(word[::-1])[::-1]
-            size = len(word)
-            ends_run = [a != b for a, b in zip(word, word[1:])] + [True]
-            yield pd.DataFrame({"prefix": np.concatenate([before[:-1], before]), "suffix": np.concatenate([after[1:], after]), "id": number, "n": n,
-                                "skips": np.repeat([True, False], [size, size + 1]), "ends_run": np.append(ends_run, np.zeros(size + 1, bool))})
-
-
-def merged_frames(frames: Iterator[pd.DataFrame], rows: int = 20_000) -> Iterator[pd.DataFrame]:
-    """Small frames joined to larger ones, which Spark takes over faster."""
-    held, size = [], 0
-    for frame in frames:
-        held.append(frame)
-        size += len(frame)
-        if size >= rows:
-            yield pd.concat(held)
-            held, size = [], 0
-    if held:
-        yield pd.concat(held)
+        for at in range(0, len(batch), WORDS_AT_ONCE):
+            part = batch.iloc[at:at + WORDS_AT_ONCE]
+            prefix, suffix, skips, ends_run, sizes = [], [], [], [], []
+            for word in part["word"]:
+                size, before, after = len(word), node_numbers(word), node_numbers(word[::-1])[::-1]
+                prefix += before[:-1] + before
+                suffix += after[1:] + after
+                skips += [True] * size + [False] * (size + 1)
+                ends_run += [a != b for a, b in zip(word, word[1:])] + [True] + [False] * (size + 1)
+                sizes.append(2 * size + 1)
+            yield pd.DataFrame({"prefix": np.array(prefix, np.uint64).view(np.int64), "suffix": np.array(suffix, np.uint64).view(np.int64),
+                                "id": part["id"].to_numpy().repeat(sizes), "n": part["n"].to_numpy().repeat(sizes), "skips": skips, "ends_run": ends_run})
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -81,8 +75,8 @@ def near_words(words: DataFrame) -> DataFrame:
     The words at one pair of nodes differ in one letter, so there are never
     more than the alphabet has, and one without it.
     """
-    pairs = words.mapInPandas(lambda batches: merged_frames(node_pairs(batches)),
-                              "prefix long, suffix long, id long, n long, skips boolean, ends_run boolean")
+    # Few rows become many, so the words are spread over all tasks first.
+    pairs = words.repartition("id").mapInPandas(node_pairs, "prefix long, suffix long, id long, n long, skips boolean, ends_run boolean")
     # A larger rank is a more frequent word, then one earlier in the alphabet.
     member = F.struct(F.col("n"), (-F.col("id")).alias("order"))
     met = (pairs.groupBy("prefix", "suffix").agg(

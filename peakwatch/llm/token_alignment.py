@@ -16,7 +16,7 @@ import heapq
 import uuid
 from array import array
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakwatch.llm.byte_bpe import blocks, loaded, read_ranks
+from peakwatch.llm.byte_bpe import ANY_TEXT, blocks, read_ranks
 from peakwatch.llm.tables import materialise
 
 #: Characters of text that one block covers, a longer text excepted.
@@ -44,6 +44,26 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<i8").reshape(columns, -1)
 
 
+def flat_ids(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has."""
+    counts = np.array([len(f) for f in found], np.int64)
+    return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
+
+
+class ByteModel:
+    """A byte-level vocabulary with the bytes of each token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self.model = tiktoken.Encoding("bytes", pat_str=ANY_TEXT.pattern, mergeable_ranks=ranks, special_tokens={})
+        names = {i: t for t, i in ranks.items()}
+        self.tokens = [names.get(i, b"") for i in range(max(names) + 1)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat_ids([self.model.encode_ordinary(t) for t in texts])
+
+
 class PieceModel:
     """A sentencepiece model with the bytes that each of its pieces stands for."""
 
@@ -56,22 +76,17 @@ class PieceModel:
                        else self.model.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.model.encode(texts, num_threads=1)
-        counts = np.array([len(f) for f in found], np.int64)
-        return np.fromiter((i for f in found for i in f), np.int64, counts.sum()), counts
+        return flat_ids(self.model.encode(texts, num_threads=1))
 
 
 class Aligner:
     """Aligns the tokens of a byte-level vocabulary (A) with those of a piece model (B)."""
 
-    def __init__(self, bytes_bpe, pieces: PieceModel):
-        self.a, self.b = bytes_bpe, pieces
-        size = max(bytes_bpe.tokens) + 1
-        self.a_tokens = [bytes_bpe.tokens.get(i, b"") for i in range(size)]
-        self.a_bytes = np.array([len(t) for t in self.a_tokens], np.int64)
-        self.b_bytes = np.array([len(t) for t in pieces.tokens], np.int64)
+    def __init__(self, a: ByteModel, b: PieceModel):
+        self.a, self.b = a, b
+        self.a_bytes, self.b_bytes = (np.array([len(t) for t in side.tokens], np.int64) for side in (a, b))
         # Each id as text, followed by a comma or by what ends its side of a group.
-        self.names = [f"{i}{end}" for i in range(size) for end in ",|"] + [f"{i}{end}" for i in range(len(pieces.tokens)) for end in ",;"]
+        self.names = [f"{i}{end}" for i in range(len(a.tokens)) for end in ",|"] + [f"{i}{end}" for i in range(len(b.tokens)) for end in ",;"]
 
     def tokens(self, texts: list[str]) -> tuple[list[int], tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Numbers of the texts that both cut without changing a byte, with ids and token counts of either side for these."""
@@ -79,7 +94,7 @@ class Aligner:
         spaced = [" " + texts[k] for k in filled]
         sides = [self.a.encode(spaced), self.b.encode([texts[k] for k in filled])]
         whole = np.ones(len(filled), bool)
-        for (ids, counts), tokens in zip(sides, (self.a_tokens, self.b.tokens)):
+        for (ids, counts), tokens in zip(sides, (self.a.tokens, self.b.tokens)):
             parts = np.split(ids, np.cumsum(counts)[:-1]) if filled else []
             whole &= np.fromiter((b"".join(map(tokens.__getitem__, p.tolist())) == t.encode("utf-8", "replace") for p, t in zip(parts, spaced)), bool, len(filled))
         a, b = ((ids[np.repeat(whole, counts)].astype(np.int64), counts[whole]) for ids, counts in sides)
@@ -108,7 +123,7 @@ class Aligner:
             # A group lists its A tokens, then its B tokens.
             listed = np.empty(len(a) + len(b), np.int64)
             listed[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]] = 2 * a + last_a
-            listed[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[np.cumsum(last_b) - last_b]] = 2 * (len(self.a_tokens) + b) + last_b
+            listed[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[np.cumsum(last_b) - last_b]] = 2 * (len(self.a.tokens) + b) + last_b
             texts_of_groups = ["".join(map(self.names.__getitem__, part.tolist()))[:-1] for part in np.split(listed, np.cumsum(n_a + n_b)[:-1])]
             groups[kept] = texts_of_groups if with_groups else [hashlib.sha256(t.encode()).hexdigest() for t in texts_of_groups]
         stats["groups"] = groups
@@ -186,14 +201,13 @@ def align_tokenizers(docs: DataFrame, bytes_path: str, pieces_path: str, text: s
     spark = docs.sparkSession
     with open(pieces_path, "rb") as file:
         shipped = spark.sparkContext.broadcast((read_ranks(bytes_path), file.read()))
-    name = hashlib.sha256(f"{bytes_path} {pieces_path} {uuid.uuid4()}".encode()).hexdigest()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[key].dataType.simpleString()
     last = "groups" if with_groups else "groups_sha256"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks, definition = shipped.value
-        aligner = Aligner(loaded(name, ranks), PieceModel(definition))
+        aligner = Aligner(ByteModel(ranks), PieceModel(definition))
         for batch in batches:
             texts, keys = [t or "" for t in batch["text"]], batch["key"].tolist()
             for part in blocks(texts, BLOCK_CHARS):
