@@ -5,7 +5,8 @@ Suffixes are only compared where a repeat is possible.  Each window of
 the same gram wherever the window occurs.  Windows of one gram lie next to each
 other and form a piece of text; pieces whose gram occurs once are unique.  The
 pieces of the other grams are sorted by suffix, and in that order the previous
-and next smaller positions give each window's earlier match.
+and next smaller positions give each window's earlier match.  A gram with more
+text than one task should sort is settled by comparing ranges of windows.
 """
 
 from __future__ import annotations
@@ -43,6 +44,22 @@ def window_pieces(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> t
     return np.concatenate(hashes), np.concatenate(starts), np.concatenate(stops)
 
 
+def settle_own_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pieces with equal text in one document as one piece with their number ``n``; the spans of the others are merged and have ``n`` 0.
+
+    A long run of one character, or of a few, has a piece for every position.
+    """
+    again = rows.duplicated(["owner", "gram", "piece"])
+    if not again.any():
+        return rows
+    kept = rows[~again].assign(n=rows.groupby(["owner", "gram", "piece"], sort=False)["n"].transform("size")[~again])
+    merged = []
+    for owner, group in rows[again].groupby("owner"):
+        starts, stops = merge_spans(group["start"].to_numpy(), group["stop"].to_numpy())
+        merged.append(pd.DataFrame({"owner": owner, "gram": 0, "piece": 0, "start": starts, "stop": stops, "n": 0}))
+    return pd.concat([kept, *merged], ignore_index=True)
+
+
 def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the order of their next ``length`` bytes, equal ones by position, and a number for each distinct string.
 
@@ -125,10 +142,8 @@ def match_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
     """Repeated spans of distinct pieces that arrive sorted by gram.
 
     Whole grams are gathered into texts of about ``PART_BYTES``.  The pieces of
-    a gram with more than that in different pieces are not gathered: their
-    windows are returned with a digest each, to be matched by grouping.  Pieces
-    with copies are repeats as a whole; their windows name no piece and only
-    show that others repeat them.
+    a gram with more than that in different pieces come back with their text,
+    for ``match_crowded``.  Pieces with copies are repeats as a whole.
     """
     held: list[tuple[int, int, int, bytes]] = []
     held_bytes, gram_from, gram_bytes, crowded = 0, 0, 0, None
@@ -139,21 +154,17 @@ def match_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
         spans = [(np.array([0]), np.array([len(t)])) if r[2] > 1 else s for r, t, s in zip(rows, texts, spans)]
         counts = [len(a) for a, _ in spans]
         return pd.DataFrame({"gram": np.repeat([r[0] for r in rows], counts), "piece": np.repeat([r[1] for r in rows], counts),
-                             "start": np.concatenate([a for a, _ in spans]), "stop": np.concatenate([b for _, b in spans]), "digest": None})
+                             "start": np.concatenate([a for a, _ in spans]), "stop": np.concatenate([b for _, b in spans]), "copies": 0, "text": None})
 
-    def windows(row: tuple) -> pd.DataFrame:
-        gram, piece, copies, text = row
-        starts = np.arange(len(text) - length + 1)
-        digests = [xxhash.xxh3_64_intdigest(text[a:a + length]) >> 1 for a in starts.tolist()]
-        if copies == 1:
-            return pd.DataFrame({"gram": gram, "piece": piece, "start": starts, "stop": starts + length, "digest": digests})
-        return pd.DataFrame({"gram": gram, "piece": pd.array([piece] + [None] * len(starts), "Int64"), "start": np.append(0, starts),
-                             "stop": np.append(len(text), starts + length), "digest": pd.array([None, *digests], "Int64")})
+    def unsettled(rows: list) -> pd.DataFrame:
+        gram, piece, copies, text = zip(*rows)
+        return pd.DataFrame({"gram": gram, "piece": piece, "start": 0, "stop": [len(t) for t in text], "copies": copies, "text": text})
 
     for batch in batches:
+        rest = []
         for row in zip(batch["gram"].tolist(), batch["id"].tolist(), batch["copies"].tolist(), batch["piece"]):
             if row[0] == crowded:
-                yield windows(row)
+                rest.append(row)
                 continue
             if held and row[0] != held[-1][0]:
                 if held_bytes > PART_BYTES // 2:
@@ -165,12 +176,56 @@ def match_pieces(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
             gram_bytes += len(row[3])
             if gram_bytes > PART_BYTES:
                 crowded = row[0]
-                yield from map(windows, held[gram_from:])
+                rest += held[gram_from:]
                 held, held_bytes, gram_bytes = held[:gram_from], held_bytes - gram_bytes, 0
+        if rest:
+            yield unsettled(rest)
     if held:
         yield settle(held)
 
 
+def match_crowded(pieces: DataFrame, length: int, gram: int = GRAM) -> DataFrame:
+    """``gram``, ``piece``, ``start``, ``stop`` of the repeated windows of ``pieces``, however many share a gram.
+
+    Equal windows hold their gram at the same offset, so windows are compared
+    by ranges of offsets.  What all windows of a range have in common must
+    repeat, or none of them does; if the text that they cover together repeats,
+    all do.  Only ranges in between are halved, which leaves a few for each
+    piece.  One piece of every settled range stays for others to be compared with.
+    """
+    reach = length - gram
+
+    @F.pandas_udf("int")
+    def gram_offset(texts: pd.Series) -> pd.Series:
+        # The smallest gram of a piece, the first if several are alike, as in ``window_pieces``.
+        return pd.Series([int((gear_hash(np.frombuffer(t, np.uint8), gram)[gram - 1:] & ~PLACE_MASK).argmin()) for t in texts], dtype=np.int32)
+
+    width = 1 << max(reach.bit_length() - 2, 0)
+    open_ = (pieces.withColumn("at", gram_offset("text")).withColumn("silent", F.col("copies") > 1)
+             .withColumn("lo", F.explode(F.array([F.lit(lo) for lo in range(0, reach + 1, width)]))))
+    found = pieces.where("copies > 1").select("gram", "piece", "start", "stop")
+    while True:
+        lo, at, size = F.col("lo"), F.col("at"), F.length("text")
+        hi = F.least(lo + F.lit(width - 1), F.lit(reach))
+        right = size - at - F.lit(gram)
+        part = lambda left, after: F.xxhash64(F.substring(F.col("text"), at - left + 1, left + F.lit(gram) + after))
+        rows = materialise(open_.where((at >= lo) & (right >= F.lit(reach) - hi) & (at + right >= reach)).select(
+            "gram", "piece", "text", "at", "silent", "lo", part(lo, F.lit(reach) - hi).alias("common"),
+            F.when((at >= hi) & (right >= F.lit(reach) - lo), part(hi, F.lit(reach) - lo)).alias("whole")))
+        shared = rows.groupBy("gram", "lo", "common").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        equal = (rows.where("whole is not null").groupBy("gram", "lo", "whole").agg(F.count("*").alias("n"), F.min("piece").alias("first"))
+                 .where("n > 1").drop("n"))
+        met = materialise(rows.join(shared, ["gram", "lo", "common"]).join(equal, ["gram", "lo", "whole"], "left")
+                          .select("gram", "piece", "text", "at", "silent", "lo", "first"))
+        found = found.unionAll(met.where("first is not null and not silent").select(
+            "gram", "piece", (at - hi).alias("start"), (at + F.lit(gram + reach) - lo).alias("stop")))
+        if width == 1 or met.isEmpty():
+            return found
+        width //= 2
+        open_ = (met.where("first is null or first = piece").withColumn("silent", F.col("silent") | F.col("first").isNotNull()).drop("first")
+                 .withColumn("lo", F.explode(F.array(lo, lo + F.lit(width)))))
+
+
 def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for every document.
 
@@ -193,30 +248,33 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", le
                            for a, b in zip(starts.tolist(), stops.tolist())]
                 owner = np.repeat(np.arange(len(part)), [len(x[0]) for x in found])
                 gram, start, stop = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"key": part["key"].to_numpy()[owner], "version": part["version"].to_numpy()[owner], "gram": gram,
-                                    "piece": np.array(content, np.uint64).view(np.int64), "start": start, "stop": stop})
+                rows = pd.DataFrame({"owner": owner, "gram": gram, "piece": np.array(content, np.uint64).view(np.int64), "start": start, "stop": stop, "n": 1})
+                rows = settle_own_repeats(rows)
+                owner = rows.pop("owner").to_numpy()
+                yield rows.assign(key=part["key"].to_numpy()[owner], version=part["version"].to_numpy()[owner])
 
     pieces = materialise(whole.where((F.length("data") >= length) & F.col("key").isNotNull())
-                         .mapInPandas(cut, f"key {kind}, version int, gram long, piece long, start int, stop int"))
+                         .mapInPandas(cut, f"key {kind}, version int, gram long, piece long, start int, stop int, n long"))
     # A gram whose pieces are all equal needs no sorting: each of them is a repeat as a whole.
-    grams = (pieces.groupBy("gram").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed"))
+    grams = (pieces.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed"))
              .where("n > 1").select("gram", "mixed"))
-    places = (pieces.drop("piece").join(grams, "gram").groupBy("key", "version")
-              .agg(F.collect_list(F.struct("gram", "start", "stop", "mixed")).alias("places")))
+    settled = pieces.where("n = 0").select("key", "version", "gram", "start", "stop", "n", F.lit(False).alias("mixed"))
+    places = (pieces.where("n > 0").join(grams, "gram").select(settled.columns).unionAll(settled).groupBy("key", "version")
+              .agg(F.collect_list(F.struct("gram", "start", "stop", "n", "mixed")).alias("places")))
     texts = materialise(whole.join(places, ["key", "version"]))
 
     mixed = F.filter("places", lambda p: p["mixed"])
     content = lambda p: F.substring(F.col("data"), p["start"] + 1, p["stop"] - p["start"])
-    contents = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), content(p).alias("piece")))
-    distinct = (texts.select(F.explode(contents).alias("p")).select("p.*").groupBy("gram", "piece").agg(F.count("*").alias("copies"))
+    contents = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), content(p).alias("piece"), p["n"].alias("n")))
+    distinct = (texts.select(F.explode(contents).alias("p")).select("p.*").groupBy("gram", "piece").agg(F.sum("n").alias("copies"))
                 .withColumn("id", F.xxhash64("piece")))
     spans = materialise(distinct.repartition("gram").sortWithinPartitions("gram").mapInPandas(
-        lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, digest long"))
-    windows = spans.where("digest is not null")
-    again = windows.groupBy("gram", "digest").count().where("count > 1").select("gram", "digest")
-    repeated = windows.where("piece is not null").join(again, ["gram", "digest"]).select("gram", "piece", "start", "stop")
-    found = (spans.where("digest is null").drop("digest").unionAll(repeated)
-             .select("gram", "piece", F.col("start").alias("from"), F.col("stop").alias("to")))
+        lambda batches: match_pieces(batches, length), "gram long, piece long, start int, stop int, copies long, text binary"))
+    found = spans.where("text is null").select("gram", "piece", "start", "stop")
+    crowded = spans.where("text is not null")
+    if not crowded.isEmpty():
+        found = found.unionAll(match_crowded(crowded, length))
+    found = found.select("gram", "piece", F.col("start").alias("from"), F.col("stop").alias("to"))
     occurrences = F.transform(mixed, lambda p: F.struct(p["gram"].alias("gram"), F.xxhash64(content(p)).alias("piece"), p["start"].alias("at")))
     removed = (texts.select("key", "version", F.explode(occurrences).alias("p")).select("key", "version", "p.*")
                .join(found, ["gram", "piece"]).groupBy("key", "version")

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,15 +98,26 @@ def test_repeated_substrings_match_all_windows(docs, texts):
     assert rows == brute.without_repeats(texts)
 
 
-def test_crowded_grams_are_matched_by_digest(monkeypatch):
-    import pandas as pd
-    shared = os.urandom(260)
-    pieces = [shared[:200 + k] for k in range(50)] + [os.urandom(220)]
-    batch = pd.DataFrame({"gram": 1, "id": range(51), "copies": 1, "piece": pieces})
-    monkeypatch.setattr(repeated_substrings, "PART_BYTES", 2000)
-    rows = pd.concat(repeated_substrings.match_pieces(iter([batch]), 200))
-    repeated = rows[rows.groupby("digest").piece.transform("size") > 1]
-    assert set(repeated.piece) == set(range(50)) and len(rows[rows.piece == 50]) == 21
+@pytest.mark.parametrize("part_bytes", [1500, 1 << 20])
+def test_crowded_grams_and_long_runs_match_all_windows(spark, monkeypatch, part_bytes):
+    """One passage in many surroundings, some of them copied, some alike on one side only."""
+    calls, match_crowded = [], repeated_substrings.match_crowded
+    monkeypatch.setattr(repeated_substrings, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeated_substrings, "match_crowded", lambda *args: calls.append(args) or match_crowded(*args))
+    shared, rng = prose(70, 45), random.Random(3)
+    texts = [f"{prose(k, 30)} {shared[rng.choice([0, 3, 90]):]} {prose(500 + k % 7, 30)}" for k in range(60)]
+    texts += texts[:5] + [texts[3][40:-20], "y" * 5000, "ab" * 700 + prose(9, 50), "y" * 230 + shared]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(repeated_substrings.remove_repeated(docs))
+    rows = [tuple(found[k][c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for k in range(len(texts))]
+    assert rows == brute.without_repeats(texts) and bool(calls) == (part_bytes < 2000)
+
+
+def test_a_megabyte_of_one_letter_is_a_few_pieces():
+    data = np.full(1 << 20, 120, np.uint8)
+    gram, start, stop = repeated_substrings.window_pieces(data)
+    rows = pd.DataFrame({"owner": 0, "gram": gram, "piece": 5, "start": start, "stop": stop, "n": 1})
+    assert len(repeated_substrings.settle_own_repeats(rows)) < 5
 
 
 def test_a_crowded_gram_matches_single_texts_with_copied_ones(spark):
