@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.operators import raw_files
+from peakwatch.session import cut_lineage
 from peakwatch.sources.outputs import path_exists, read_partitioned, store_name, table_location, write_table
 from peakwatch.sources.tables import read_table
 
@@ -59,6 +60,7 @@ def stored_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every accepted station file; refused files are written with their reason."""
-    parsed = raw_files.parse_station_files(read_table(spark, data_dir, "station_files"))
+    # Stored once: a filter on the reason would otherwise be moved into the parsing and repeat it.
+    parsed = cut_lineage(raw_files.parse_station_files(read_table(spark, data_dir, "station_files")))
     write_table(parsed.where(F.col("reason").isNotNull()).select("path", "reason"), "refused_station_files")
     return raw_files.station_lines(parsed)

@@ -3,7 +3,7 @@
 ``Layers`` memoises each layer's DataFrame so a plan that needs a layer
 twice builds it once.  All layers stay lazy but one: the demand side of the
 daily mart, which labels, features and rules all start from, is checkpointed
-to the shared folder when first used.  Temperatures are joined only where a
+to the shared folder when first used, with its temperatures if those are needed too.  Temperatures are joined only where a
 plan uses them, so all others never read the weather tables.
 """
 
@@ -103,10 +103,17 @@ class Layers:
         """The daily mart with its temperatures."""
         return marts.daily_mart(self.hourly, self.keys)
 
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """The daily mart with its temperatures, materialised."""
+        return cut_lineage(self.daily)
+
     @cached_property
     def daily_demand(self) -> DataFrame:
-        """The daily mart without temperatures, materialised."""
-        return cut_lineage(marts.daily_mart(self.hourly, self.keys).drop("temp_max_c", "temp_mean_c"))
+        """The daily mart without temperatures, materialised; taken from the stored whole one where a plan has that."""
+        if "stored_daily" in self.__dict__:
+            return self.stored_daily.drop("temp_max_c", "temp_mean_c")
+        return cut_lineage(self.daily.drop("temp_max_c", "temp_mean_c"))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -118,7 +125,9 @@ class Layers:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return features.labelled_days(self.features, self.labels, self.keys)
+        """Labelled days with all features; features and labels start from one stored daily mart."""
+        known = features.asof_features(self.stored_daily, self.keys)
+        return features.labelled_days(known, self.labels, self.keys)
 
     @cached_property
     def labelled_demand(self) -> DataFrame:

@@ -2,13 +2,17 @@
 
 The output root is the session setting ``peakwatch.output.dir`` when given,
 else a folder inside the cluster-shared checkpoint folder.  Tables are
-Parquet, replaced on every rebuild; extracts are headed CSV with NULL
-written as ``NA``.
+Parquet; every write makes a new version in a folder of its own, and a small
+record then names it as the current one.  Results that were read from an
+earlier version stay readable, and a write that stops midway changes nothing.
+Old versions stay until the owner of the folder clears them.  Extracts are
+headed CSV with NULL written as ``NA``, replaced on every write.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +21,7 @@ from peakwatch.session import shared_dir
 
 OUTPUT_DIR_SETTING = "peakwatch.output.dir"
 NULL_TEXT = "NA"
+VERSION_RECORDS = "_versions"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -24,11 +29,16 @@ def output_root(spark: SparkSession) -> str:
     return (configured or f"{shared_dir(spark)}/peakwatch-output").rstrip("/")
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system it names."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on whichever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    located, files = _located(spark, path)
+    return bool(files.exists(located))
 
 
 def store_name(table: str, data_dir: str) -> str:
@@ -59,14 +69,34 @@ def read_partitioned(spark: SparkSession, path: str, text_columns=()) -> DataFra
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """Name of the current version of table ``name``; None if it has never been written."""
+    records, files = _located(spark, f"{table_location(spark, name)}/{VERSION_RECORDS}")
+    return max((r.getPath().getName() for r in files.listStatus(records)), default=None) if files.exists(records) else None
+
+
+def read_current(spark: SparkSession, name: str, text_columns=()) -> DataFrame:
+    """The current version of table ``name``."""
+    version = current_version(spark, name)
+    if version is None:
+        raise FileNotFoundError(f"table {name} has not been written")
+    return read_partitioned(spark, f"{table_location(spark, name)}/{version}", text_columns)
+
+
 def write_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the table as read back."""
+    """Write ``df`` as the new version of table ``name`` and return that version as read back.
+
+    Versions are numbered in the order of writing.  The record that makes a
+    version current is an empty file created after all rows are written, so
+    readers see either the old version or the whole new one.
+    """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    before = current_version(spark, name)
+    version = f"{int(before.split('-')[0]) + 1 if before else 1:08d}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_location(spark, name)}/{version}"
+    df.write.partitionBy(*partition_by or ()).parquet(path)
+    record, files = _located(spark, f"{table_location(spark, name)}/{VERSION_RECORDS}/{version}")
+    files.createNewFile(record)
     text = [c for c in partition_by or () if isinstance(df.schema[c].dataType, T.StringType)]
     return read_partitioned(spark, path, text)
 

@@ -5,6 +5,7 @@ import json
 
 from peakwatch.operators import raw_files
 from peakwatch.plans import landing
+from peakwatch.sources.outputs import read_current
 from peakwatch.sources.station_files import REQUIRED_COLUMNS
 
 TIME = "2024-07-03T20:00:00-04:00"
@@ -58,7 +59,7 @@ def test_one_bad_entry_refuses_its_series_only(spark, tmp_path):
     rows = sorted(landing.land_page_files(spark, folder).collect(), key=lambda r: r.period)
     assert [(r.series_type, r.value, r.series_name) for r in rows] == [("D", None, "Demand"), ("D", "30000", "Other"), ("D", "30000", None)]
     assert str(rows[0].retrieved_at_utc) == "2024-07-04 00:00:00"
-    refused = spark.read.parquet(landing.table_location(spark, "refused_page_series"))
+    refused = read_current(spark, "refused_page_series")
     assert {r.series_type: r.reason for r in refused.collect()} == {
         "type": "wrong_series", "text": "wrong_series", "who": "mixed_respondents", "gap": "missing_period",
         "twice": "repeated_period", "time": "bad_retrieval_time"}

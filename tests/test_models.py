@@ -232,6 +232,19 @@ def test_additive_model_beats_naive_on_planted_load(spark):
     assert quality.deviance_explained > 0.9
 
 
+def test_additive_model_skips_keys_without_training_or_test_hours(spark):
+    """A key that only has hours of one side gets no predictions and does not disturb the others."""
+    ts = pd.date_range("2022-12-01", "2023-01-31 23:00", freq="h")
+    hours = pd.DataFrame({"respondent": "R1", "ts_utc": ts, "ts_local": ts, "demand_mw": 1000.0 + ts.hour, "forecast_mw": 1000.0,
+                          "temp_composite_c": ts.dayofyear % 17.0, "hr_local": ts.hour, "dow_local": ts.dayofweek + 1})
+    late, early = hours["ts_local"].dt.year == 2023, hours["ts_local"].dt.year == 2022
+    rows = additive.model_rows(spark.createDataFrame(pd.concat([
+        hours.assign(zone="both"), hours[late].assign(zone="late"), hours[early].assign(zone="early")])))
+    preds = additive.predict(rows, additive.fit(rows)).toPandas()
+    assert set(preds.zone) == {"both"} and len(preds) == late.sum()
+    assert additive.predict(rows.where("zone != 'both'"), additive.fit(rows)).count() == 0
+
+
 def test_ridge_agrees_with_spark_ml(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import Vectors

@@ -1,6 +1,8 @@
 import tempfile
 
-from peakwatch.sources.outputs import read_partitioned
+import pytest
+
+from peakwatch.sources.outputs import OUTPUT_DIR_SETTING, read_current, read_partitioned, write_table
 from peakwatch.streaming import common
 from peakwatch.streaming.common import read_touched, store_batch
 
@@ -41,3 +43,21 @@ def test_a_null_key_is_found_again(spark, tmp_path):
     touched = spark.createDataFrame([("a", None)], "station_id string, zone string")
     found = read_touched(spark, str(tmp_path / "store"), touched, ["station_id", "zone"]).collect()
     assert [r.temp_c for r in found] == [1.0]
+
+
+def test_earlier_versions_stay_readable_and_a_stopped_write_changes_nothing(spark, tmp_path):
+    spark.conf.set(OUTPUT_DIR_SETTING, str(tmp_path))
+    try:
+        with pytest.raises(FileNotFoundError):
+            read_current(spark, "t")
+        first = write_table(spark.range(3), "t")
+        second = write_table(spark.range(5).selectExpr("id", "'007' AS run"), "t", ["run"])
+        with pytest.raises(Exception, match="stopped"):
+            write_table(spark.range(9).selectExpr("IF(id > 7, raise_error('stopped'), id) AS id"), "t")
+        assert (first.count(), second.count(), read_current(spark, "t", ["run"]).count()) == (3, 5, 5)
+        assert {r.run for r in read_current(spark, "t", ["run"]).collect()} == {"007"}
+        for k in range(9):
+            write_table(spark.range(k), "t")
+        assert read_current(spark, "t").count() == 8
+    finally:
+        spark.conf.unset(OUTPUT_DIR_SETTING)
