@@ -4,8 +4,8 @@ demand ~ intercept + s(temp, 20) + cyclic s(hour, 24 on 0-24) + cyclic s(day of
          + weekday shifts + temp x hour interaction (cyclic in hour)
 
 A task sums the normal equations over one key's hours of one year; another
-adds a key's yearly sums, chooses the smoothing by generalised
-cross-validation and solves for the coefficients.  Scoring brings a key's
+adds a key's yearly sums, chooses the smoothing by fixed-point updates and
+solves for the coefficients.  Scoring brings a key's
 hours and its one row of coefficients together in a cogroup.
 """
 
@@ -24,7 +24,9 @@ TRAIN_LAST_YEAR = 2022
 TEST_YEAR = 2023
 K_TEMP, K_HOUR, K_DOY = 20, 24, 30
 K_TI_TEMP, K_TI_HOUR = 5, 6
-LOG_LAMBDA_GRID = np.linspace(-6.0, 8.0, 15)
+#: Smoothing parameters stay within these multiples of the design's scale.
+SMOOTHING_RANGE = (1e-6, 1e6)
+MAX_UPDATES, EDF_TOLERANCE = 25, 0.01
 RIDGE = 1e-8
 
 
@@ -62,37 +64,29 @@ def _penalties():
 
 
 def fit_normal_equations(XtX, Xty, yty, n):
-    """Coefficients with GCV-chosen smoothing parameters (coordinate search on a log grid)."""
-    p, pens = _penalties()
+    """Coefficients and smoothing parameters, chosen by fixed-point updates (Fellner-Schall, Wood and Fasiolo 2017).
+
+    Each update sets a term's smoothing to the ratio of the noise to the term's
+    own variance at the current fit, which takes one matrix inverse for all
+    terms; it ends when the effective degrees of freedom settle.
+    """
+    p, penalties = _penalties()
     scale = np.trace(XtX) / p
     ridge = RIDGE * scale * np.eye(p)
     ridge[0, 0] = 0.0
-
-    def solve(loglam):
-        S = sum(np.exp(l) * scale * P for l, P in zip(loglam, pens)) + ridge
-        A = XtX + S
-        try:
-            beta = np.linalg.solve(A, Xty)
-            edf = np.trace(np.linalg.solve(A, XtX))
-        except np.linalg.LinAlgError:
-            return np.inf, None
-        rss = max(yty - 2 * beta @ Xty + beta @ XtX @ beta, 0.0)
-        denom = (n - edf)
-        if denom <= 0:
-            return np.inf, beta
-        return n * rss / denom ** 2, beta
-
-    loglam = [0.0] * len(pens)
-    best, beta = solve(loglam)
-    for _ in range(3):
-        for i in range(len(pens)):
-            for cand in LOG_LAMBDA_GRID:
-                trial = list(loglam)
-                trial[i] = cand
-                score, b = solve(trial)
-                if score < best:
-                    best, beta, loglam = score, b, trial
-    return beta, loglam
+    ranks = [np.linalg.matrix_rank(P) for P in penalties]
+    smoothing, edf = np.full(len(penalties), scale), np.inf
+    for _ in range(MAX_UPDATES):
+        inverse = np.linalg.inv(XtX + sum(s * P for s, P in zip(smoothing, penalties)) + ridge)
+        beta, before, edf = inverse @ Xty, edf, np.sum(inverse * XtX)
+        if abs(edf - before) < EDF_TOLERANCE:
+            break
+        noise = max(yty - 2 * beta @ Xty + beta @ XtX @ beta, 0.0) / max(n - edf, 1.0)
+        # A penalised direction counts as far as the data don't determine it.
+        free = np.array([max(r - s * np.sum(inverse * P), 0.0) for s, P, r in zip(smoothing, penalties, ranks)])
+        rough = np.array([beta @ P @ beta for P in penalties])
+        smoothing = np.clip(noise * free / np.maximum(rough, np.finfo(float).tiny), scale * SMOOTHING_RANGE[0], scale * SMOOTHING_RANGE[1])
+    return beta, smoothing
 
 
 MOMENTS_SCHEMA = "t_lo double, t_hi double, n bigint, y_sum double, yty double, xty array<double>, xtx array<double>"

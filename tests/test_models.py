@@ -132,6 +132,20 @@ def test_bootstrap_percentiles_are_within_exact_band(spark):
             assert _exact_bootstrap(vals, p - 0.02) <= got <= _exact_bootstrap(vals, p + 0.02)
 
 
+def test_bootstrap_percentiles_of_many_zones_are_within_the_exact_band(spark):
+    """Six summers of any value: the distribution is fine-grained, so independent draws would miss the band in some zones."""
+    rng = np.random.default_rng(3)
+    values = {f"Z{k}": rng.random(6) * 1e5 for k in range(200)}
+    ev = spark.createDataFrame([("R1", z, 2018 + k, "mid", float(v)) for z, vs in values.items() for k, v in enumerate(vs)],
+                               "respondent string, zone string, summer_year int, rate_name string, ev_per_mw_year double")
+    band = {r.zone: r for r in economics.bootstrap_band(economics.bootstrap_replicates(ev)).collect()}
+    draws = np.array(list(itertools.product(range(6), repeat=6)))
+    for zone, vs in values.items():
+        means = np.sort(vs[draws].mean(axis=1))
+        for p in (10, 50, 90):
+            assert np.quantile(means, p / 100 - 0.02) <= band[zone][f"p{p}"] <= np.quantile(means, p / 100 + 0.02), (zone, p)
+
+
 def test_bootstrap_does_not_depend_on_partitioning(spark):
     ev = spark.createDataFrame([("R1", "Z1", y, "mid", float(y % 7) * 1000) for y in range(2000, 2010)],
                                "respondent string, zone string, summer_year int, rate_name string, ev_per_mw_year double")
@@ -232,6 +246,20 @@ def test_additive_model_beats_naive_on_planted_load(spark):
     assert quality.deviance_explained > 0.9
 
 
+def test_smoothing_updates_recover_a_planted_curve_in_few_solves(monkeypatch):
+    rng = np.random.default_rng(2)
+    ts = pd.date_range("2021-01-01", "2022-12-31 23:00", freq="h")
+    hour, doy, dow = ts.hour.to_numpy(), ts.dayofyear.to_numpy(), ts.dayofweek.to_numpy() + 1
+    temp = 12 + 12 * np.sin(2 * np.pi * (doy - 100) / 365) + 5 * np.sin(2 * np.pi * (hour - 9) / 24) + rng.normal(0, 2, len(ts))
+    planted = 60000 + 90 * (temp - 18) ** 2 + 4000 * np.sin(2 * np.pi * (hour - 11) / 24) - 3000 * (dow >= 6)
+    load = planted + rng.normal(0, 600, len(ts))
+    X = additive.design(temp, hour, doy, dow, temp.min(), temp.max())
+    calls, inverse = [], np.linalg.inv
+    monkeypatch.setattr(np.linalg, "inv", lambda m: calls.append(1) or inverse(m))
+    beta, _ = additive.fit_normal_equations(X.T @ X, X.T @ load, load @ load, len(load))
+    assert len(calls) < 30 and np.sqrt(np.mean((X @ beta - planted) ** 2)) < 30
+
+
 def test_additive_model_skips_keys_without_training_or_test_hours(spark):
     """A key that only has hours of one side gets no predictions and does not disturb the others."""
     ts = pd.date_range("2022-12-01", "2023-01-31 23:00", freq="h")
