@@ -257,7 +257,8 @@ def test_smoothing_updates_recover_a_planted_curve_in_few_solves(monkeypatch):
     calls, inverse = [], np.linalg.inv
     monkeypatch.setattr(np.linalg, "inv", lambda m: calls.append(1) or inverse(m))
     beta, _ = additive.fit_normal_equations(X.T @ X, X.T @ load, load @ load, len(load))
-    assert len(calls) < 30 and np.sqrt(np.mean((X @ beta - planted) ** 2)) < 30
+    unsmoothed = X @ np.linalg.lstsq(X, load, rcond=None)[0]
+    assert len(calls) < 30 and np.mean((X @ beta - planted) ** 2) < 0.8 * np.mean((unsmoothed - planted) ** 2)
 
 
 def test_additive_model_skips_keys_without_training_or_test_hours(spark):
