@@ -24,9 +24,10 @@ TRAIN_LAST_YEAR = 2022
 TEST_YEAR = 2023
 K_TEMP, K_HOUR, K_DOY = 20, 24, 30
 K_TI_TEMP, K_TI_HOUR = 5, 6
-#: Smoothing parameters stay within these multiples of the design's scale.
-SMOOTHING_RANGE = (1e-6, 1e6)
-MAX_UPDATES, EDF_TOLERANCE = 25, 0.01
+#: Logarithms of the smoothing parameters, as multiples of the design's scale, stay in this range.
+LOG_SMOOTHING_RANGE = (-14.0, 14.0)
+MAX_UPDATES = 25
+TINY = 1e-12
 RIDGE = 1e-8
 
 
@@ -68,25 +69,30 @@ def fit_normal_equations(XtX, Xty, yty, n):
 
     Each update sets a term's smoothing to the ratio of the noise to the term's
     own variance at the current fit, which takes one matrix inverse for all
-    terms; it ends when the effective degrees of freedom settle.
+    terms.  Logarithms are rounded to one decimal, so the updates come to an end
+    and the order in which hours are summed does not change the smoothing.
     """
     p, penalties = _penalties()
     scale = np.trace(XtX) / p
     ridge = RIDGE * scale * np.eye(p)
     ridge[0, 0] = 0.0
     ranks = [np.linalg.matrix_rank(P) for P in penalties]
-    smoothing, edf = np.full(len(penalties), scale), np.inf
+    logs = np.zeros(len(penalties))
+
+    def penalised():
+        return XtX + scale * sum(np.exp(l) * P for l, P in zip(logs, penalties)) + ridge
+
     for _ in range(MAX_UPDATES):
-        inverse = np.linalg.inv(XtX + sum(s * P for s, P in zip(smoothing, penalties)) + ridge)
-        beta, before, edf = inverse @ Xty, edf, np.sum(inverse * XtX)
-        if abs(edf - before) < EDF_TOLERANCE:
-            break
-        noise = max(yty - 2 * beta @ Xty + beta @ XtX @ beta, 0.0) / max(n - edf, 1.0)
+        inverse = np.linalg.inv(penalised())
+        beta = inverse @ Xty
+        noise = max(yty - 2 * beta @ Xty + beta @ XtX @ beta, 0.0) / max(n - np.sum(inverse * XtX), 1.0)
         # A penalised direction counts as far as the data don't determine it.
-        free = np.array([max(r - s * np.sum(inverse * P), 0.0) for s, P, r in zip(smoothing, penalties, ranks)])
-        rough = np.array([beta @ P @ beta for P in penalties])
-        smoothing = np.clip(noise * free / np.maximum(rough, np.finfo(float).tiny), scale * SMOOTHING_RANGE[0], scale * SMOOTHING_RANGE[1])
-    return beta, smoothing
+        free = [max(r - scale * np.exp(l) * np.sum(inverse * P), TINY) for l, P, r in zip(logs, penalties, ranks)]
+        rough = [max(scale * (beta @ P @ beta), TINY) for P in penalties]
+        before, logs = logs, np.clip(np.round(np.log(max(noise, TINY)) + np.log(free) - np.log(rough), 1), *LOG_SMOOTHING_RANGE)
+        if np.array_equal(before, logs):
+            break
+    return np.linalg.solve(penalised(), Xty), logs
 
 
 MOMENTS_SCHEMA = "t_lo double, t_hi double, n bigint, y_sum double, yty double, xty array<double>, xtx array<double>"
