@@ -1,7 +1,7 @@
 """Plans that must not repeat work or break earlier results."""
 
 from peakwatch.operators import marts
-from peakwatch.plans import landing, models, staging
+from peakwatch.plans import landing, loads, models, staging
 
 from .conftest import data_root
 
@@ -23,3 +23,11 @@ def test_results_stay_readable_after_another_folder_is_built(spark):
 def test_station_files_are_parsed_once(spark):
     lines = landing.land_station_files(spark, str(data_root() / "sf0.001"))
     assert "station_files" not in lines._jdf.queryExecution().toString() and lines.count() > 0
+
+
+def test_rebuild_works_where_no_run_passes_its_checks(spark):
+    """Every run of this folder has repeated rows, so the raw store stays empty."""
+    folder = str(data_root() / "odd")
+    assert loads.load_demand_runs(spark, folder).where("loaded").isEmpty()
+    rows = {r.table_name: r.row_count for r in loads.build_all(spark, folder).collect()}
+    assert rows["demand_long"] == 0 and rows["weather_hourly"] > 0
