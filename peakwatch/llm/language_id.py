@@ -8,11 +8,11 @@ sample of labelled text and then scores every window of every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDING = 6
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: 1 for bytes that letters are made of: A-Z, a-z and every byte of a multi-byte character.
 LETTER_BYTES = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)]).astype(np.float32)
 

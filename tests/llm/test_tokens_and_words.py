@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from peakwatch.llm import byte_bpe, spelling, token_alignment
+from peakwatch.llm import byte_bpe, language_id, spelling, token_alignment
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -150,3 +150,7 @@ def test_spellings_match_trying_every_edit(spark):
     assert len(rows) == len(set(rows)) and set(rows) == spelled(texts)
     assert ("chained", "chainedd", "chainedddd", 5, 1, 25) in rows
     assert spelling.group_spellings(docs.where(F.col("text").isNull())).collect() == []
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language_id.LETTER.search, ["½", "² ①", "12_", " "])) and all(map(language_id.LETTER.search, ["½ é", "漢", "ʰ"]))
