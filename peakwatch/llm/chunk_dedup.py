@@ -21,7 +21,8 @@ from peakwatch.llm.byte_hash import gear_hash, merge_spans, sliding_min, without
 from peakwatch.llm.tables import materialise
 
 HASH_BYTES = 16
-REACH = 32
+#: Chunks average twice this length, so that a passage of 50 short words (200 bytes) holds several whole ones.
+REACH = 16
 MIN_BYTES = 80
 
 

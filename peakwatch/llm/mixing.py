@@ -5,7 +5,8 @@ its k-th block released at slot floor(k / w), due by slot ceil((k + 1) / w), and
 the released block that is due first gets the next slot.  So at any slot every
 source is less than one block from its target share.  Weights are whole blocks
 of a period, after which the schedule repeats: only one period is computed,
-and every document finds its place by arithmetic.
+and every document finds its place by arithmetic.  The period is as long as whole
+blocks need to meet the weights closely, so repeating it adds next to no error.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import heapq
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 16
 PERIOD = 1000
+LONGEST_PERIOD = 50_000
 BUCKET_ROWS = 5000
 
 
@@ -38,6 +41,22 @@ def blocks_per_period(weights: Mapping[str | None, float], period: int = PERIOD)
     return blocks
 
 
+def fitting_period(weights: Mapping[str | None, float], shortest: int = PERIOD, longest: int = LONGEST_PERIOD) -> int:
+    """The period whose whole blocks drift least from the weights, per slot; the shortest of equals.
+
+    Weights that are fractions of a period in this range are met exactly.  For
+    others the drift over 100 periods of ``shortest`` stays below one block.
+    """
+    total = sum(w for w in weights.values() if w > 0)
+    lengths = np.arange(shortest, max(shortest, longest) + 1)
+    drift = np.zeros(len(lengths))
+    for weight in weights.values():
+        if weight > 0:
+            exact = lengths * (weight / total)
+            drift = np.maximum(drift, np.abs(np.maximum(1, np.rint(exact)) - exact) / lengths)
+    return int(lengths[np.argmin(drift.round(12))])
+
+
 def fair_schedule(blocks: Mapping[str | None, int]) -> dict[str | None, list[int]]:
     """The slots of each source's blocks in one period, earliest deadline first among released blocks."""
     period = sum(blocks.values())
@@ -71,11 +90,11 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], source: str = "sou
     weight.  Rows that repeat a key stay apart.  Existing columns of the two
     names are replaced.
     """
-    blocks = blocks_per_period(weights, period)
+    blocks = blocks_per_period(weights, fitting_period(weights, period))
     slots = fair_schedule(blocks)
     length = sum(blocks.values())
     schema = T.StructType([T.StructField("_source", docs.schema[source].dataType), T.StructField("_slots", T.ArrayType(T.IntegerType()))])
-    # One row for each source and one number for each slot of a period: a fixed size.
+    # One row for each source and one number for each slot: at most LONGEST_PERIOD of them, or ten for each source if that is more.
     table = F.broadcast(docs.sparkSession.createDataFrame(list(slots.items()), schema))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("block", "position")]
     buckets = max(1, -(-docs.count() // BUCKET_ROWS))

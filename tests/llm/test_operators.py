@@ -145,6 +145,20 @@ def chunks(data):
     return {data[a:b] for a, b in zip(edges, edges[1:])}
 
 
+def test_passages_of_51_short_words_are_found(spark):
+    rng = np.random.default_rng(5)
+
+    def words(count, longest):
+        return " ".join("".join(rng.choice(list("etaoinshrdlucm"), rng.integers(2, longest))) for _ in range(count))
+
+    rows = []
+    for k in range(500):
+        passage = words(51, 7)
+        rows += [(2 * k, f"{words(40, 9)} {passage} {words(40, 9)}"), (2 * k + 1, f"{words(55, 9)} {passage} {words(30, 9)}")]
+    cut = chunk_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0")
+    assert {r.doc_id for r in cut.collect()} == set(range(1, 1000, 2))
+
+
 def test_chunk_edges_survive_an_insertion():
     data = prose(3, 3000).encode()
     assert len(chunks(data) - chunks(data[:5000] + b"inserted" + data[5000:])) <= 3
@@ -232,6 +246,18 @@ def test_every_source_stays_within_a_block_of_its_share():
         assert np.abs(done - np.arange(period + 1) * blocks[source] / period).max() < 1
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": 0.9995, "b": 0.0005}, {"a": 0.61, "b": 0.3333, "c": 0.0567}, {"a": 7 ** 0.7, "b": 90 ** 0.7, "c": 1100 ** 0.7, "d": 31 ** 0.7}])
+def test_repeated_periods_stay_within_a_block_of_the_weights_asked_for(weights):
+    slots = mixing.fair_schedule(mixing.blocks_per_period(weights, mixing.fitting_period(weights)))
+    length, total = sum(map(len, slots.values())), sum(weights.values())
+    for source, own in slots.items():
+        taken = np.zeros(length)
+        taken[own] = 1
+        run = np.cumsum(np.tile(taken, -(-100_000 // length)))[:100_000]
+        assert np.abs(run - np.arange(1, 100_001) * weights[source] / total).max() < 1.01
+
+
 def test_mix_places_every_document_once(spark):
     rows = [(k, "t", None, None if k % 50 == 0 else "big" if k % 3 else "small", 0) for k in range(2000)]
     table = spark.createDataFrame(rows, SCHEMA)
