@@ -74,8 +74,7 @@ def repeated_spans(docs: DataFrame, text: str, key: str) -> DataFrame:
 
     whole = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data")).where("key is not null and length(data) > 0")
     chunks = materialise(whole.mapInPandas(cut, f"key {kind}, start int, stop int, digest long, again boolean"))
-    shared = (chunks.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max("again").alias("twice"))
-              .where("first < last or twice").select("digest", "first"))
+    shared = chunks.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = chunks.join(shared, "digest").where("key > first or again")
     return later.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
