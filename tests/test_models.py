@@ -45,6 +45,26 @@ def test_cv_choice_is_one_standard_error_rule():
     assert np.corrcoef(p, X[:, 0])[0, 1] > 0.9
 
 
+def test_designs_fitted_together_match_fits_of_their_own():
+    rng = np.random.default_rng(4)
+    X = np.repeat(rng.normal(size=(1, 120, 3)), 5, axis=0)
+    X[1:, :, 1] += rng.normal(size=(4, 120))
+    y = (X[0, :, 0] + rng.normal(size=120) > 1.8).astype(float)
+    together = ridge.cv_ridge_logistic_runs(X, y, np.arange(120))
+    for r, design in enumerate(X):
+        for ours, own in zip(together, ridge.cv_ridge_logistic(design, y, np.arange(120))):
+            assert np.allclose(ours[r], own, rtol=0, atol=1e-8)
+
+
+def test_fold_with_one_outcome_left_takes_the_most_penalised_fit():
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(60, 2)), np.zeros(60)
+    y[17] = 1
+    mu, sd, beta, _ = ridge.cv_ridge_logistic(X, y, np.arange(60))
+    assert np.isfinite(beta).all()
+    assert ridge.predict(mu, sd, beta, X).mean() == pytest.approx(1 / 60, abs=1e-6)
+
+
 def _labelled_days(spark, n_summers=3, days=60, zones=("Z1", "Z2")):
     rng = np.random.default_rng(3)
     rows = []
@@ -296,8 +316,7 @@ def test_clean_noise_run_reproduces_backtest(spark):
     labelled = _labelled_days(spark, n_summers=2, days=40, zones=("Z1",))
     base = classifier.out_of_fold_scores(classifier.fold_rows(labelled)).toPandas()
     runs = [p for p in classifier.noise_run_points() if p[0] in (0, 1)]
-    noisy = classifier.with_noise(labelled, runs)
-    scored = classifier.out_of_fold_scores(classifier.fold_rows(noisy, group=("noise_run",)), group=("noise_run",))
+    scored = classifier.noisy_scores(classifier.fold_rows(classifier.with_noise_draws(labelled)), runs=runs)
     clean = scored.where("noise_run = 0").toPandas()
     merged = base.merge(clean, on=["zone", "date_local"], suffixes=("", "_clean"))
     assert len(merged) == len(base)
