@@ -38,6 +38,20 @@ def classify_current(current: DataFrame, low: float = PLAUSIBLE_MW[0],
     return current.withColumn("ts_utc", ts).withColumn("value_mw", value).withColumn("reason", reason)
 
 
+def value_changes(updated: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Hours whose valid value differs from the one before an update: added, revised or withdrawn.
+
+    ``updated`` holds classified rows with the text they replaced in
+    ``replaced_value``; both texts are judged by the same rules.
+    """
+    fresh = updated.where("is_new").withColumn("new_mw", F.when(F.col("reason").isNull(), F.col("value_mw")))
+    before = classify_current(fresh.drop("ts_utc", "value_mw", "reason").withColumn("value", F.col("replaced_value")))
+    change = F.when(F.col("old_mw").isNull(), "added").when(F.col("new_mw").isNull(), "withdrawn").otherwise("revised")
+    return (before.withColumn("old_mw", F.when(F.col("reason").isNull(), F.col("value_mw")))
+            .where(~F.col("old_mw").eqNullSafe(F.col("new_mw")))
+            .select(*keys, "series_type", "ts_utc", "old_mw", "new_mw", change.alias("change")))
+
+
 def quarantine_rows(classified: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Current rows that cannot be used, each with its reason."""
     return classified.where(F.col("reason").isNotNull()).select(

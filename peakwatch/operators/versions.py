@@ -59,6 +59,23 @@ def latest_version(landed: DataFrame, runs: DataFrame, keys=DEFAULT_KEYS) -> Dat
     )
 
 
+def with_newer(current: DataFrame, newer: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """``current`` versions after ``newer`` landed rows, which replace them whatever their run, or add to them.
+
+    Where several runs of ``newer`` hold a value, the greatest run id wins.
+    ``replaced_value`` is the text that stood before, and ``is_new`` tells rows
+    that came from ``newer``.
+    """
+    group = [*keys, "series_type", "period"]
+    payload = [c for c in current.columns if c not in group]
+    rows = newer.select(*group, F.struct(*[F.col(c) if c in newer.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
+                                           for c in payload]).alias("w"))
+    latest = rows.groupBy(*group).agg(F.max_by("w", F.struct("w.run_id", "w.raw_row", "w.source_file")).alias("new"))
+    both = current.select(*group, F.struct(*payload).alias("old")).join(latest, group, "full")
+    return both.select(*group, F.coalesce("new", "old").alias("w"), F.col("old.value").alias("replaced_value"),
+                       F.col("new").isNotNull().alias("is_new")).select(*group, "w.*", "replaced_value", "is_new")
+
+
 def revision_impact(landed: DataFrame, runs: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """How much later versions change landed values, per key and series.
 

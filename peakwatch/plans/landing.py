@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.operators import raw_files
+from peakwatch.operators import demand, raw_files, versions
+from peakwatch.plans.layers import Layers
 from peakwatch.session import cut_lineage
 from peakwatch.sources.outputs import path_exists, read_partitioned, store_name, table_location, write_table
 from peakwatch.sources.tables import read_table
@@ -30,8 +31,8 @@ def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return prints.where("size_bytes > 0")
 
 
-def land_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of every series that passes its checks; new series are appended to the raw store once.
+def _land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every series that passes its checks and return its rows with their source entries.
 
     A series is recorded only after its rows are stored, and its rows replace
     their own partition, so a rerun after a stop neither loses nor repeats any.
@@ -50,7 +51,28 @@ def land_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     (new.repartition(*series).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*series).parquet(rows_path))
     new.select(*series).distinct().write.mode("append").parquet(records_path)
-    return landed.select(*LANDED_COLUMNS)
+    return landed
+
+
+def land_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every series that passes its checks; new series are appended to the raw store once."""
+    return _land_pages(spark, data_dir).select(*LANDED_COLUMNS)
+
+
+def apply_new_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values that newly downloaded pages add, revise or withdraw; the demand tables are written anew.
+
+    Downloaded values count as newer than all landed ones, and are judged only
+    after they have replaced them: a new bad value hides an older good one.
+    """
+    lay = Layers(spark, data_dir)
+    newer = _land_pages(spark, data_dir).where("respondent is not null and zone is not null").withColumn(
+        "loaded_at_utc", F.col("retrieved_at_utc"))
+    updated = cut_lineage(demand.classify_current(versions.with_newer(lay.current_versions, newer, lay.keys)))
+    write_table(demand.quarantine_rows(updated, lay.keys), "demand_quarantine")
+    long = write_table(demand.valid_rows(updated, lay.keys), "demand_long")
+    write_table(demand.hourly_demand(long, lay.keys), "demand_hourly")
+    return demand.value_changes(updated, lay.keys)
 
 
 def stored_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:

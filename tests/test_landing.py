@@ -3,11 +3,13 @@
 import hashlib
 import json
 
-from peakwatch.operators import raw_files
+from peakwatch.operators import demand, raw_files, versions
 from peakwatch.plans import landing
 from peakwatch.sources.outputs import read_current
 from peakwatch.sources.station_files import REQUIRED_COLUMNS
 
+from .conftest import data_root
+
 TIME = "2024-07-03T20:00:00-04:00"
 
 
@@ -95,3 +97,26 @@ def test_fingerprints_count_bytes(spark):
     content = "﻿é\r\n".encode()
     assert (got["a"].size_bytes, got["a"].sha256) == (len(content), hashlib.sha256(content).hexdigest())
     assert got["b"].size_bytes == 0
+
+
+def test_new_downloads_report_changed_values_only(spark):
+    keys = "respondent string, zone string, series_type string, period string, value string, run_id string, raw_row string, source_file string"
+    old = spark.createDataFrame([("R1", "Z1", "D", f"2024-07-01T{h:02d}", v, "run9", "", "f") for h, v in enumerate(
+        ["30000", "30001", "30002", "bad", "30004"])], keys)
+    new = spark.createDataFrame([("R1", "Z1", "D", f"2024-07-01T{h:02d}", v, run, "", "g") for h, v, run in [
+        (0, "30000.0", "run1"), (1, "31000", "run1"), (1, "32000", "run2"), (2, None, "run1"), (3, "30003", "run1"), (7, "30007", "run1"),
+        (8, "bad", "run1")]], keys)
+    updated = demand.classify_current(versions.with_newer(old, new))
+    assert {r.ts_utc.hour: (r.old_mw, r.new_mw, r.change) for r in demand.value_changes(updated).collect()} == {
+        1: (30001, 32000, "revised"), 2: (30002, None, "withdrawn"), 3: (None, 30003, "added"), 7: (None, 30007, "added")}
+    assert {r.ts_utc.hour: r.value_mw for r in updated.where("reason is null").collect()} == {0: 30000, 1: 32000, 3: 30003, 4: 30004, 7: 30007}
+
+
+def test_applying_downloads_twice_gives_the_same_rows(spark):
+    folder = str(data_root() / "sf0.001")
+    first = landing.apply_new_downloads(spark, folder).toPandas()
+    hourly = read_current(spark, "demand_hourly").count()
+    again = landing.apply_new_downloads(spark, folder).toPandas()
+    order = ["zone", "series_type", "ts_utc"]
+    assert len(first) and first.sort_values(order).reset_index(drop=True).equals(again.sort_values(order).reset_index(drop=True))
+    assert read_current(spark, "demand_hourly").count() == hourly

@@ -91,3 +91,24 @@ def test_week_forecast_ignores_later_demand(spark, tmp_path):
     assert len(a) == 168 and a.index.min() == pd.Timestamp("2025-01-09")
     assert np.allclose(a.predicted_mw, b.predicted_mw, rtol=1e-9)
     assert np.mean(np.abs(a.predicted_mw / a.forecast_mw - 1)) < 0.02
+
+
+def test_summer_outlook_repeats_past_weather_and_ignores_later_demand(spark, tmp_path):
+    hours = pd.date_range("2021-01-01 05:00", "2023-10-02", freq="h")
+    temp = 15 - 12 * np.cos(2 * np.pi * (hours.dayofyear - 20) / 365) + 5 * np.sin(2 * np.pi * (hours.hour - 14) / 24) + hours.year % 3
+    rows = pd.DataFrame({"zone": "Z1", "respondent": "R1", "ts_utc": hours, "demand_mw": 20000 + 40 * np.clip(temp - 15, 0, None) ** 2,
+                         "forecast_mw": 1.0, "temp_c": temp})
+    cutoff = dt.datetime(2023, 7, 1)
+
+    def outlook(name, table):
+        spark.createDataFrame(table).write.parquet(f"{tmp_path}/{name}/zone_hours.parquet")
+        return forecasting.next_summer_peak(spark, f"{tmp_path}/{name}", cutoff).toPandas().sort_values("weather_year").reset_index(drop=True)
+
+    got = outlook("a", pd.concat([rows, rows.head(5000)]))
+    assert got.weather_year.tolist() == [2021, 2022] and got.n_hours.tolist() == [2928, 2928]
+    assert (got.peak_local.dt.year == 2024).all()
+    for row in got.itertuples():
+        own = rows[(hours.year == row.weather_year) & hours.month.isin([6, 7, 8, 9])].demand_mw.max()
+        assert abs(row.peak_mw / own - 1) < 0.1
+    changed = outlook("b", rows.assign(demand_mw=rows.demand_mw.where(rows.ts_utc <= cutoff, 1.0)))
+    assert np.allclose(got.peak_mw, changed.peak_mw)
