@@ -44,24 +44,32 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def cells_of(unit: np.ndarray, centroids: np.ndarray, threshold: float, certainty: float) -> list[np.ndarray]:
-    """For each unit vector its home cell, followed by the cells of smaller numbers that it visits.
+def reaches(centroids: np.ndarray, sample: np.ndarray, threshold: float, certainty: float) -> np.ndarray:
+    """How strongly a vector may prefer its cell (row) to another (column) and still have links there.
 
     A linked vector differs by at most the sine of the threshold's angle, and
     lives elsewhere only if that difference, seen along the line between the
-    two centroids, outweighs this vector's preference for its own.  A share of
-    ``certainty`` / sqrt(dimensions) of the difference is taken to lie there:
-    so many standard deviations for differences of any direction, and all of
-    it, which misses nothing, from sqrt(dimensions) on.
+    two centroids, outweighs the preference.  The differences are taken to
+    spread over the dimensions evenly or as the sampled vectors do, whichever
+    puts more on that line, so vectors that use few of their dimensions look
+    further.  ``certainty`` counts standard deviations; from the square root of
+    the dimensions on, all of the difference may lie on the line.
     """
-    share = min(1.0, certainty / np.sqrt(unit.shape[1])) * np.sqrt(max(0.0, 1 - threshold ** 2))
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centroids @ centroids.T)) * share + 1e-9
+    centred = sample - sample.mean(axis=0)
+    seen = centroids @ centred.T / max(np.linalg.norm(centred), 1e-300)
+    spread, distance = (np.sqrt(np.maximum(0, np.add.outer(np.diag(g), np.diag(g)) - 2 * g)) for g in (seen @ seen.T, centroids @ centroids.T))
+    likely = certainty * np.maximum(spread, distance / np.sqrt(centroids.shape[1]))
+    return np.minimum(distance, likely) * np.sqrt(max(0.0, 1 - threshold ** 2)) + 1e-9
+
+
+def cells_of(unit: np.ndarray, centroids: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+    """For each unit vector its home cell, followed by the cells of smaller numbers within its ``reaches``."""
     found = []
     for at in range(0, len(unit), 1000):
         near = unit[at:at + 1000] @ centroids.T
         home = near.argmax(axis=1)
         preference = near.max(axis=1, keepdims=True) - near
-        visited = (preference <= apart[home]) & (np.arange(len(centroids)) < home[:, None])
+        visited = (preference <= reach[home]) & (np.arange(len(centroids)) < home[:, None])
         found += [np.concatenate([[h], np.flatnonzero(v)]).astype(np.int32) for h, v in zip(home, visited)]
     return found
 
@@ -104,7 +112,7 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding", key: str = "v
     once and count as often as they occur.  The centroids come from a bounded
     sample of ``SAMPLE_ROWS`` vectors; all vectors are indexed and compared.
     ``certainty`` says how far around its cell a vector looks for links (see
-    ``cells_of``); from the square root of the dimensions on, none can be missed.
+    ``reaches``); from the square root of the dimensions on, none can be missed.
     A null key is its own component.
     """
     value = F.col("vector")
@@ -138,11 +146,13 @@ def _cell_links(nodes: DataFrame, count: int, threshold: float, cell_rows: int,
     draw = F.pmod(F.xxhash64(F.lit("cells"), "node"), F.lit(1_000_000)) / 1_000_000
     sample = [r[0] for r in nodes.where(draw <= share).select("vector").collect()]
     cells = max(1, min(-(-count // cell_rows), max(1, len(sample) // 8)))
-    centroids = spherical_kmeans(_matrix(pd.Series(sample)), cells) if sample else np.eye(1, nodes.first()[0].__len__())
+    known = _matrix(pd.Series(sample or [nodes.first()[0]]))
+    centroids = spherical_kmeans(known, cells)
+    reach = reaches(centroids, known, threshold, certainty)
 
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(cells_of(_matrix(batch), centroids, threshold, certainty))
+            yield pd.Series(cells_of(_matrix(batch), centroids, reach))
 
     placed = materialise(nodes.withColumn("cells", F.pandas_udf(place, "array<int>")("vector")))
     guests = placed.select("node", "vector", "copies", F.posexplode("cells").alias("nth", "cell")).withColumn("visitor", F.col("nth") > 0)
