@@ -305,19 +305,40 @@ def test_token_ids_carry_their_place_in_the_mix(spark):
     assert [r.doc_id for r in tokens.repartition(3).orderBy("position").collect()] == [r.doc_id for r in mixed.collect()]
 
 
-def test_vectors_visit_every_cell_that_can_hold_a_linked_vector():
+@pytest.mark.parametrize("used, dimensions", [(32, 32), (8, 64), (16, 768)])
+def test_vectors_visit_every_cell_that_can_hold_a_linked_vector(used, dimensions):
     rng = np.random.default_rng(3)
     unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    near = unit(rng.normal(size=(4000, 32)))
-    aside = rng.normal(size=near.shape)
+    within = lambda: np.pad(rng.normal(size=(4000, used)), ((0, 0), (0, dimensions - used)))
+    near, aside = unit(within()), within()
     aside = unit(aside - (aside * near).sum(axis=1, keepdims=True) * near)
     far = 0.95 * near + np.sqrt(1 - 0.95 ** 2) * aside
     centroids = embedding_dedup.spherical_kmeans(near, 60)
-    for certainty, missed in ((4.0, 4), (np.sqrt(32), 0)):
-        a, b = (embedding_dedup.cells_of(x, centroids, 0.95, certainty) for x in (near, far))
+    for certainty, missed in ((4.0, 4), (np.sqrt(dimensions), 0)):
+        reach = embedding_dedup.reaches(centroids, near, 0.95, certainty)
+        a, b = (embedding_dedup.cells_of(x, centroids, reach) for x in (near, far))
         assert sum(x[0] not in y and y[0] not in x for x, y in zip(a, b)) <= missed
 
 
+def test_report_counts_documents_and_tokens_after_each_stage(spark, tmp_path):
+    import corpus_pipeline
+    a, b, c = (prose(k, 80) for k in range(70, 73))
+    rows = [(1, a, None, "s", 0), (2, a, None, "s", 0), (3, b + " " + prose(73, 90), None, "t", 0), (4, c + " " + b, None, "t", 0),
+            (5, "123", None, None, 0), (6, None, None, "u", 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r.source, r.step): r for r in corpus_pipeline.report(spark, str(tmp_path)).collect()}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    count = lambda text: len(bpe.load(path).encode(text))
+    assert len(found) == 4 * len(corpus_pipeline.STAGES)
+    assert [found["s", k].n_docs for k in range(5)] == [2, 2, 1, 1, 1]
+    assert [found["s", k].n_tokens for k in range(5)] == [2 * count(a), 2 * count(a), count(a), count(a), count(a)]
+    whole = count(rows[2][1]) + count(rows[3][1])
+    assert [found["t", k].n_tokens for k in range(3)] == [whole] * 3
+    assert found["t", 3].n_docs == 2 and whole - count(b) <= found["t", 3].n_tokens < whole - count(b) / 2
+    assert found["t", 4].n_tokens == found["t", 3].n_tokens and found["t", 4].tokens_left == found["t", 3].n_tokens / whole
+    assert (found[None, 1].n_docs, found[None, 1].docs_left) == (0, 0) and found["u", 0].tokens_left is None
+
+
 def test_toxicity_of_a_long_text_full_of_harmless_phrases():
     model = toxicity.ToxicityModel({" trash ": 2.0})
     assert model.features("trash can " * 100_000) == (0.0, 0.0)
