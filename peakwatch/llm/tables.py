@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.session import shared_dir
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Send texts to Python workers in batches of about ``size``, unless the session sets its own limit.
+
+    Spark otherwise counts rows, so the memory of a batch grows with the length of its documents.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the shared checkpoint folder and read it back.
 
