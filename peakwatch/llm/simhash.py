@@ -60,7 +60,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``a`` < ``b`` for all pairs of the distinct fingerprints ``f`` with 1 to ``max_bits`` differing bits.
 
     A pair that shares several keys is returned for its first only: the first
-    segment with at most one differing bit, and the bit left out there.
+    segment with at most one differing bit, and the bit left out there.  Both
+    sides are shuffled: Spark takes them to be as small as ``prints``, without
+    the 64 rows that each fingerprint becomes, and would broadcast them.
     """
     variants, first_key = [], None
     differing = F.col("a").bitwiseXOR(F.col("b"))
@@ -77,7 +79,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = keyed.select(F.col("f").alias("a"), "bit", "rest")
     right = keyed.select(F.col("f").alias("b"), F.col("bit").alias("bit_b"), F.col("rest").alias("rest_b"))
     same_key = (F.col("bit") == F.col("bit_b")) & (F.col("rest") == F.col("rest_b"))
-    return left.join(right, same_key & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
+    return left.join(right.hint("merge"), same_key & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
                      & (first_key == F.col("bit"))).select("a", "b")
 
 

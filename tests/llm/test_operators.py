@@ -86,6 +86,11 @@ def test_fingerprint_links_find_every_close_pair_once(spark):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_fingerprint_keys_are_not_broadcast(spark):
+    links = simhash.fingerprint_links(spark.range(1000).withColumnRenamed("id", "f"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(200, 201), (201, 202), (202, 200), (7, None), (300, 300)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
