@@ -1,9 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
-leaves, with the columns of ``documents``; the last returns token ids and each
-document's place in the mix, as files keep no order among each other.  ``run``
-writes every stage's result before the next one reads it, so a lost executor
+leaves, with the columns of ``documents``; the mix of sources adds each
+document's place, as files keep no order among each other, and the last stage
+returns token ids with that place.  ``run`` writes every stage's result before the next one reads it, so a lost executor
 costs at most the stage at work.
 """
 
@@ -65,19 +65,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sort the documents into an even mix of sources at their target weights."""
-    return mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("position").select(docs.columns)
+    """Sort the documents into an even mix of sources at their target weights; ``position`` is each one's place."""
+    return mixing.mix(docs, mixing.tempered_weights(docs)).drop("block").orderBy("position")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the decoded text.
 
-    ``position`` is the document's place in the mix of sources, to sort or cut by.
+    ``position``, the document's place in the mix of sources, is kept to sort or cut by.
     """
     bound_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    mixed = mixing.mix(docs.select("doc_id", "source", "text"), mixing.tempered_weights(docs)).drop("block")
-    return bpe.encode_documents(mixed, path).drop("text")
+    return bpe.encode_documents(docs.select("doc_id", "source", "text", "position"), path).drop("text")
 
 
 STAGES = [

@@ -288,7 +288,7 @@ def test_pipeline_keeps_columns_and_removes_copies(spark, docs):
     columns, left = docs.columns, docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, "")
-        assert left.columns == columns
+        assert left.columns == columns + ["position"] * (stage is corpus_pipeline.order_by_mix)
     tokens = by_id(corpus_pipeline.STAGES[-1][1](spark, left, ""))
     assert set(range(8)) <= set(tokens) and not {8, 9, 13, 14, 15} & set(tokens)
 
@@ -310,6 +310,13 @@ def test_token_ids_carry_their_place_in_the_mix(spark):
     assert [r.doc_id for r in tokens.repartition(3).orderBy("position").collect()] == [r.doc_id for r in mixed.collect()]
 
 
+def test_token_ids_take_their_place_from_the_mix_before_them(spark):
+    import corpus_pipeline
+    rows = [(k, f"text {k}", None, "s", 0, 1000 - k) for k in range(20)]
+    tokens = corpus_pipeline.encode_tokens(spark, spark.createDataFrame(rows, SCHEMA + ", position long"), "")
+    assert {r.doc_id: r.position for r in tokens.collect()} == {k: 1000 - k for k in range(20)}
+
+
 @pytest.mark.parametrize("used, dimensions", [(32, 32), (8, 64), (16, 768)])
 def test_vectors_visit_every_cell_that_can_hold_a_linked_vector(used, dimensions):
     rng = np.random.default_rng(3)
