@@ -6,22 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.operators import evaluation as ev
 from peakwatch.plans.layers import Layers
+from peakwatch.session import materialise
 from peakwatch.sources.outputs import write_csv_extract
 
 
+def _naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with their seasonal naive forecast; they are stored first, as they are joined with themselves."""
+    hours = Layers(spark, data_dir).hourly.select("respondent", "zone", "ts_utc", "ts_local", "demand_mw", "forecast_mw")
+    return ev.seasonal_naive(materialise(hours))
+
+
 def seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's prediction is the demand exactly 168 hours earlier."""
-    return ev.seasonal_naive(Layers(spark, data_dir).hourly)
+    return _naive(spark, data_dir)
 
 
 def baseline_forecast_mape(spark: SparkSession, data_dir: str, test_year: int = ev.TEST_YEAR) -> DataFrame:
     """Test-year MAPE of the seasonal naive and the operator's day-ahead forecast."""
-    return ev.baseline_mape(ev.seasonal_naive(Layers(spark, data_dir).hourly), test_year=test_year)
+    return ev.baseline_mape(_naive(spark, data_dir), test_year=test_year)
 
 
 def alignment_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE of the unshifted forecast against demand one hour earlier, same hour, one hour later."""
-    return ev.alignment_scan(Layers(spark, data_dir).demand_long)
+    return ev.alignment_scan(Layers(spark, data_dir).demand_values)
 
 
 def error_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,15 @@ class Layers:
     def current_versions(self) -> DataFrame:
         return versions.latest_version(self.grid_landed, self.grid_runs, self.keys)
 
+    def classified_values(self, *columns: str) -> DataFrame:
+        """Classified current versions with no landed columns but the value and ``columns``, as wide rows are costly to sort and shuffle."""
+        return demand.classify_current(versions.latest_version(self.grid_landed, self.grid_runs, self.keys, ("value", *columns)))
+
+    @cached_property
+    def demand_values(self) -> DataFrame:
+        """The valid long series without its lineage."""
+        return self.classified_values().where(F.col("reason").isNull()).select(*self.keys, "series_type", "ts_utc", "value_mw")
+
     @cached_property
     def classified_demand(self) -> DataFrame:
         return demand.classify_current(self.current_versions)
@@ -63,7 +72,7 @@ class Layers:
 
     @cached_property
     def demand_hourly(self) -> DataFrame:
-        return demand.hourly_demand(self.demand_long, self.keys)
+        return demand.hourly_demand(self.demand_values, self.keys)
 
     # weather staging -------------------------------------------------------
     @cached_property

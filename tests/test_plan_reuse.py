@@ -1,7 +1,11 @@
 """Plans that must not repeat work or break earlier results."""
 
-from peakwatch.operators import marts
-from peakwatch.plans import landing, loads, models, staging
+import pytest
+from pyspark.sql import functions as F
+
+from peakwatch.operators import classifier, economics, marts
+from peakwatch.plans import evaluation, forecasting, landing, loads, models, staging
+from peakwatch.plans.layers import Layers
 
 from .conftest import data_root
 
@@ -31,3 +35,15 @@ def test_rebuild_works_where_no_run_passes_its_checks(spark):
     assert loads.load_demand_runs(spark, folder).where("loaded").isEmpty()
     rows = {r.table_name: r.row_count for r in loads.build_all(spark, folder).collect()}
     assert rows["demand_long"] == 0 and rows["weather_hourly"] > 0
+
+
+@pytest.mark.parametrize("query", [evaluation.seasonal_naive])
+def test_versions_are_picked_once(spark, query):
+    """The rows come from stored tables, not from the landed rows once more."""
+    rows = query(spark, str(data_root() / "sf0.001"))
+    assert "grid_landed" not in rows._jdf.queryExecution().toString() and rows.count() > 0
+
+
+def test_hours_of_the_load_model_leave_names_and_units_behind(spark):
+    plan = Layers(spark, str(data_root() / "sf0.001")).hourly._jdf.queryExecution().executedPlan().toString()
+    assert "raw_row" in plan and "respondent_name" not in plan and "value_units" not in plan
