@@ -33,7 +33,7 @@ def alignment_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator forecast MAPE, bias and count by month, hour and day type; CSV extract written."""
-    out = ev.error_regimes(Layers(spark, data_dir).hourly)
+    out = materialise(ev.error_regimes(Layers(spark, data_dir).hourly))
     write_csv_extract(out, "error_regime", ["respondent", "zone", "month_local", "hr_local", "daytype"])
     return out
 
