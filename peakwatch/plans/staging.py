@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peakwatch.operators import demand, versions
 from peakwatch.operators import weather as weather_ops
 from peakwatch.plans.layers import Layers
-from peakwatch.session import cut_lineage
+from peakwatch.session import cut_lineage, materialise
 from peakwatch.sources.outputs import write_table
 from peakwatch.sources.tables import GridTables, read_table
 
@@ -80,13 +80,18 @@ def patch_quarantined_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid series plus quarantined demand and forecast hours that the bulk balance files correct.
 
     Rows that stay quarantined are written with their reason; landed rows are left as they are.
+    The current versions are picked once and stored, with lineage for quarantined rows only.
     """
     lay = Layers(spark, data_dir)
+    lineage = ["run_id", "source_file", "raw_row"]
+    current = lay.classified_values(*lineage)
+    current = materialise(current.select(*lay.keys, "series_type", "ts_utc", "value_mw", "reason", *[
+        F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("period", "value", *lineage)]))
     looked_up = cut_lineage(demand.with_adjusted_values(
-        lay.classified_demand, read_table(spark, data_dir, "balance_hours"), lay.keys))
+        current, read_table(spark, data_dir, "balance_hours"), lay.keys))
     write_table(demand.quarantine_rows(looked_up.where("adjusted_mw IS NULL"), lay.keys), "demand_still_quarantined")
     hour = [*lay.keys, "series_type", "ts_utc"]
-    valid = lay.demand_long.select(*hour, "value_mw", F.lit("api").alias("value_source"),
+    valid = current.where("reason IS NULL").select(*hour, "value_mw", F.lit("api").alias("value_source"),
                                    F.lit(None).cast("timestamp_ntz").alias("patched_at"))
     patched = looked_up.where("adjusted_mw IS NOT NULL").select(
         *hour, F.col("adjusted_mw").alias("value_mw"), F.lit("bulk_adjusted").alias("value_source"),

@@ -37,7 +37,7 @@ def test_rebuild_works_where_no_run_passes_its_checks(spark):
     assert rows["demand_long"] == 0 and rows["weather_hourly"] > 0
 
 
-@pytest.mark.parametrize("query", [evaluation.seasonal_naive, evaluation.error_regimes])
+@pytest.mark.parametrize("query", [evaluation.seasonal_naive, evaluation.error_regimes, staging.patch_quarantined_hours])
 def test_versions_are_picked_once(spark, query):
     """The rows come from stored tables, not from the landed rows once more."""
     rows = query(spark, str(data_root() / "sf0.001"))
