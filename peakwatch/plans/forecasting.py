@@ -12,7 +12,7 @@ from peakwatch.functions.calendar import LOCAL_ZONE, iso_weekday, with_local_cal
 from peakwatch.functions.stats import mape
 from peakwatch.operators import additive, marts, significance
 from peakwatch.plans.layers import Layers
-from peakwatch.session import cut_lineage
+from peakwatch.session import cut_lineage, materialise
 from peakwatch.sources.outputs import write_csv_extract
 from peakwatch.sources.tables import read_table
 
@@ -21,7 +21,7 @@ PREDICTION_COLUMNS = ["respondent", "zone", "ts_utc", "ts_local", "demand_mw", "
 
 
 def _model(lay: Layers):
-    rows = additive.model_rows(lay.hourly)
+    rows = materialise(additive.model_rows(lay.hourly))
     coefs = cut_lineage(additive.fit(rows, lay.keys))
     preds = cut_lineage(additive.predict(rows, coefs, lay.keys))
     return coefs, preds

@@ -47,3 +47,10 @@ def test_versions_are_picked_once(spark, query):
 def test_hours_of_the_load_model_leave_names_and_units_behind(spark):
     plan = Layers(spark, str(data_root() / "sf0.001")).hourly._jdf.queryExecution().executedPlan().toString()
     assert "raw_row" in plan and "respondent_name" not in plan and "value_units" not in plan
+
+
+def test_the_load_model_stages_its_hours_once(spark, monkeypatch):
+    seen, fit = [], forecasting.additive.fit
+    monkeypatch.setattr(forecasting.additive, "fit", lambda rows, *args: seen.append(rows) or fit(rows, *args))
+    forecasting.additive_load_model(spark, str(data_root() / "sf0.001"))
+    assert "grid_landed" not in seen[0]._jdf.queryExecution().toString()
