@@ -54,3 +54,12 @@ def test_the_load_model_stages_its_hours_once(spark, monkeypatch):
     monkeypatch.setattr(forecasting.additive, "fit", lambda rows, *args: seen.append(rows) or fit(rows, *args))
     forecasting.additive_load_model(spark, str(data_root() / "sf0.001"))
     assert "grid_landed" not in seen[0]._jdf.queryExecution().toString()
+
+
+def test_fits_and_replicates_of_many_zones_are_dealt_to_several_tasks(spark):
+    values = spark.createDataFrame([("R", f"Z{z}", year, "low", 1.0) for z in range(20) for year in (2020, 2021)],
+                                   "respondent string, zone string, summer_year int, rate_name string, ev_per_mw_year double")
+    days = values.select("respondent", "zone", "summer_year", F.col("summer_year").alias("fold_year"), F.lit("test").alias("role"),
+                         F.current_date().alias("date_local"), F.lit(True).alias("is_top5"), *[F.lit(1.0).alias(f) for f in classifier.FEATURES])
+    for rows in (classifier.out_of_fold_scores(days), economics.bootstrap_replicates(values)):
+        assert rows.select(F.spark_partition_id().alias("task")).distinct().count() > 1
