@@ -90,7 +90,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
     The component is the smallest key reachable over links of at most
     ``max_bits`` bits.  Null, empty and blank texts share fingerprint 0.  Equal
     fingerprints are one node, so copies add no pairs.  Rows with a null key
-    are kept, never chosen as a component unless all of it is null.
+    are kept, never chosen as a component unless all of it is null.  The join
+    of documents with their components is shuffled: Spark goes by the compressed
+    size of the stored fingerprints and would broadcast a row for every document.
     """
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -104,4 +106,4 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
         "f", "smallest", F.coalesce("component", "f").alias("component"))
     roots = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
     members = labelled.join(roots, "component").select("f", "component_id")
-    return marked.join(members, "f").select(key, F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(members.hint("merge"), "f").select(key, F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")

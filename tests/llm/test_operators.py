@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -91,6 +92,11 @@ def test_fingerprint_keys_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_not_broadcast_to_find_their_components(docs):
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(200, 201), (201, 202), (202, 200), (7, None), (300, 300)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
