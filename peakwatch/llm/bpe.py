@@ -13,7 +13,8 @@ import hashlib
 import json
 import math
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 150_000
+#: Words kept for later texts: how many since the last change of generation, and up to how many characters each.
+CACHED_WORDS, CACHED_CHARS = 150_000, 40
 #: Documents whose ids are held at a time.
 PIECE_ROWS = 250
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -35,6 +37,34 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+class RecentAnswers(dict):
+    """What ``work`` answers to each key, worked out when first asked for.
+
+    Answers move to an older generation once there are ``most``, and are
+    dropped at the next such change unless they were asked for in between, so
+    common keys stay.  Keys of ``longest`` or more characters are not kept.
+    """
+
+    def __init__(self, work: Callable[[str], bytes], most: int, longest: int):
+        super().__init__()
+        self.work, self.most, self.longest = work, most, longest
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        answer = self.older.pop(key, None)
+        if answer is None:
+            answer = self.work(key)
+        if len(key) < self.longest:
+            self[key] = answer
+        return answer
+
+    def trim(self) -> None:
+        """Start a new generation if this one is full."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordBpe:
     """Encoder for a tokenizer file with lower-cased words, byte letters and a word-end mark."""
 
@@ -61,10 +91,9 @@ class WordBpe:
             known = self.automaton.get(plain, None) or (len(plain), None, None)
             self.automaton.add_word(plain, (len(plain), known[1], i) if plain is not token else (len(plain), i, known[2]))
         self.automaton.make_automaton()
-        # Answers of this process, emptied when they grow too many.
-        self.known_parts: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        # Answers of this process: ids of words and of parts, as a word alone is a part too, and pairs that stay apart.
+        self.known = RecentAnswers(self.encode_part, CACHED_WORDS, CACHED_CHARS)
+        self.apart: dict[int, bool] = {}
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether merging the text of ``a`` followed by ``b`` leaves exactly these two tokens.
@@ -94,16 +123,19 @@ class WordBpe:
         last, start = [-1] * (size + 1), [0] * (size + 1)
         for end, (length, inner, final) in self.automaton.iter(text):
             end += 1
+            if last[end] >= 0:
+                continue
             token = final if end == size else inner
-            if token is None or last[end] >= 0:
+            if token is None:
                 continue
             if before := end - length:
                 previous = last[before]
                 if previous < 0:
                     continue
-                separate = apart.get((previous, token))
+                pair = previous << 32 | token
+                separate = apart.get(pair)
                 if separate is None:
-                    separate = apart[previous, token] = self.stay_apart(previous, token)
+                    separate = apart[pair] = self.stay_apart(previous, token)
                 if not separate:
                     continue
             last[end], start[end] = token, before
@@ -115,35 +147,26 @@ class WordBpe:
 
     def encode_part(self, part: str) -> bytes:
         """Ids, as bytes, of a text in which words may follow each other."""
-        found = []
-        for word in self.words.findall(part):
-            ids = self.known_words.get(word)
-            if ids is None:
-                ids = self.known_words[word] = np.array(self.encode_word(word), "<u4").tobytes()
-            found.append(ids)
-        return b"".join(found)
+        words = [part] if part.isascii() and part.isalpha() else self.words.findall(part)
+        if words == [part]:
+            return array("I", self.encode_word(part)).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text as unsigned 32-bit integers; special tokens in the text keep their ids."""
-        for cache in (self.known_parts, self.known_words, self.apart):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        out, known = [], self.known_parts
+        self.known.trim()
+        if len(self.apart) > CACHED_WORDS:
+            self.apart.clear()
+        out, ids_of = [], self.known.__getitem__
         text = text or ""
         for piece in self.special_split.split(text) if any(s in text for s in self.special) else [text]:
             if piece in self.special:
-                out.append(np.array([self.special[piece]], "<u4").tobytes())
+                out.append(array("I", [self.special[piece]]).tobytes())
                 continue
             # Letters are lower-cased one by one, so a capital sigma never becomes a final one.
             lowered = (piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")).lower()
             # No word crosses white space.  Python also splits at four control characters that are none.
-            for part in [lowered] if any(c in lowered for c in SEPARATORS) else lowered.split():
-                ids = known.get(part)
-                if ids is None:
-                    ids = self.encode_part(part)
-                    if len(part) < 40:
-                        known[part] = ids
-                out.append(ids)
+            out += map(ids_of, [lowered] if any(c in lowered for c in SEPARATORS) else lowered.split())
         return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:

@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from peakwatch.llm import byte_bpe, language_id, spelling, token_alignment
+from peakwatch.llm import bpe, byte_bpe, language_id, spelling, token_alignment
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -154,3 +154,13 @@ def test_spellings_match_trying_every_edit(spark):
 
 def test_number_signs_are_no_letters():
     assert not any(map(language_id.LETTER.search, ["½", "² ①", "12_", " "])) and all(map(language_id.LETTER.search, ["½ é", "漢", "ʰ"]))
+
+
+def test_common_words_are_worked_out_once_while_rare_ones_pass():
+    worked_out = []
+    known = bpe.RecentAnswers(lambda word: worked_out.append(word) or word.encode(), most=10, longest=8)
+    for k in range(200):
+        known.trim()
+        assert [known[w] for w in ("the", str(k), "long" * 3)] == [b"the", b"%d" % k, b"longlonglong"]
+        assert len(known) + len(known.older) <= 2 * 12
+    assert worked_out.count("the") == 1 and worked_out.count("long" * 3) == 200
