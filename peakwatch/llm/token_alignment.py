@@ -15,11 +15,13 @@ import hashlib
 import heapq
 import uuid
 from array import array
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +46,15 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), "<i8").reshape(columns, -1)
 
 
-def flat_ids(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and how many each text has."""
-    counts = np.array([len(f) for f in found], np.int64)
-    return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
+def flat_ids(found: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has; a text's list is given up before the next one is made."""
+    parts = [np.frombuffer(array("i", ids), np.int32) for ids in found]
+    return np.concatenate([np.zeros(0, np.int32), *parts]), np.array([len(p) for p in parts], np.int64)
+
+
+def joined(values: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each text's ids, one after another; ``values`` has those of each id."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values.take(pa.array(ids))), b"")
 
 
 class ByteModel:
@@ -61,7 +68,7 @@ class ByteModel:
         self.tokens = [names.get(i, b"") for i in range(max(names) + 1)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat_ids([self.model.encode_ordinary(t) for t in texts])
+        return flat_ids(map(self.model.encode_ordinary, texts))
 
 
 class PieceModel:
@@ -76,7 +83,7 @@ class PieceModel:
                        else self.model.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat_ids(self.model.encode(texts, num_threads=1))
+        return flat_ids(map(self.model.encode, texts))
 
 
 class Aligner:
@@ -85,18 +92,18 @@ class Aligner:
     def __init__(self, a: ByteModel, b: PieceModel):
         self.a, self.b = a, b
         self.a_bytes, self.b_bytes = (np.array([len(t) for t in side.tokens], np.int64) for side in (a, b))
+        self.a_values, self.b_values = (pa.array(side.tokens, pa.binary()) for side in (a, b))
         # Each id as text, followed by a comma or by what ends its side of a group.
-        self.names = [f"{i}{end}" for i in range(len(a.tokens)) for end in ",|"] + [f"{i}{end}" for i in range(len(b.tokens)) for end in ",;"]
+        self.names = pa.array([b"%d%c" % (i, end) for side, ends in ((a, b",|"), (b, b",;")) for i in range(len(side.tokens)) for end in ends], pa.binary())
 
     def tokens(self, texts: list[str]) -> tuple[list[int], tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Numbers of the texts that both cut without changing a byte, with ids and token counts of either side for these."""
         filled = [k for k, t in enumerate(texts) if t]
         spaced = [" " + texts[k] for k in filled]
         sides = [self.a.encode(spaced), self.b.encode([texts[k] for k in filled])]
-        whole = np.ones(len(filled), bool)
-        for (ids, counts), tokens in zip(sides, (self.a.tokens, self.b.tokens)):
-            parts = np.split(ids, np.cumsum(counts)[:-1]) if filled else []
-            whole &= np.fromiter((b"".join(map(tokens.__getitem__, p.tolist())) == t.encode("utf-8", "replace") for p, t in zip(parts, spaced)), bool, len(filled))
+        whole, read = np.ones(len(filled), bool), pa.array([t.encode("utf-8", "replace") for t in spaced], pa.binary())
+        for side, values in zip(sides, (self.a_values, self.b_values)):
+            whole &= pc.equal(joined(values, *side), read).to_numpy(zero_copy_only=False)
         a, b = ((ids[np.repeat(whole, counts)].astype(np.int64), counts[whole]) for ids, counts in sides)
         return [k for k, ok in zip(filled, whole) if ok], a, b
 
@@ -111,10 +118,13 @@ class Aligner:
         kept, (a, n_a), (b, n_b) = self.tokens(texts)
         kept = np.array(kept, np.int64)
         ends_a, ends_b = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
-        cuts = np.union1d(ends_a, ends_b)
-        in_a, in_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        is_end = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 0), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        ends = is_end[:, is_end.any(axis=0)]
+        # No token is empty, so as many tokens end before a cut as lie before the one that holds the stretch.
+        in_a, in_b = np.cumsum(ends, axis=1) - ends
         text_of = np.repeat(np.arange(len(kept)), n_a)[in_a]
-        shared = (ends_a[in_a] == cuts) & (ends_b[in_b] == cuts)
+        shared = ends.all(axis=0)
         for name, values in zip(STATS, (n_a, n_b, np.bincount(text_of[shared], minlength=len(kept)), np.bincount(text_of, minlength=len(kept)))):
             stats.loc[kept, name] = values
         if len(kept):
@@ -124,8 +134,8 @@ class Aligner:
             listed = np.empty(len(a) + len(b), np.int64)
             listed[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]] = 2 * a + last_a
             listed[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[np.cumsum(last_b) - last_b]] = 2 * (len(self.a.tokens) + b) + last_b
-            texts_of_groups = ["".join(map(self.names.__getitem__, part.tolist()))[:-1] for part in np.split(listed, np.cumsum(n_a + n_b)[:-1])]
-            groups[kept] = texts_of_groups if with_groups else [hashlib.sha256(t.encode()).hexdigest() for t in texts_of_groups]
+            texts_of_groups = (t.as_py()[:-1] for t in joined(self.names, listed, n_a + n_b))
+            groups[kept] = [t.decode() if with_groups else hashlib.sha256(t).hexdigest() for t in texts_of_groups]
         stats["groups"] = groups
         return stats, b[in_b] << A_BITS | a[in_a], kept[text_of]
 

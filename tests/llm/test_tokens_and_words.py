@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +166,10 @@ def test_common_words_are_worked_out_once_while_rare_ones_pass():
         assert [known[w] for w in ("the", str(k), "long" * 3)] == [b"the", b"%d" % k, b"longlonglong"]
         assert len(known) + len(known.older) <= 2 * 12
     assert worked_out.count("the") == 1 and worked_out.count("long" * 3) == 200
+
+
+def test_tokens_of_many_texts_are_joined_at_once():
+    values = pa.array([b"a", b"", "é".encode()], pa.binary())
+    joined = token_alignment.joined(values, np.array([0, 2, 2, 1], np.int32), np.array([2, 0, 1, 1]))
+    assert joined.to_pylist() == ["aé".encode(), b"", "é".encode(), b""]
+    assert token_alignment.joined(values, np.array([], np.int32), np.array([], np.int64)).to_pylist() == []
