@@ -105,8 +105,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min
 
     names = [c for c in docs.columns if c not in ("n_removed", "n_spans")]
     spans = repeated_spans(docs, text, key).withColumnRenamed("key", "_key").withColumnRenamed("spans", "_spans")
+    # A filter on the result would otherwise move below this step and cut every text a second time, in more Python workers.
+    cut_once = F.pandas_udf(cut, "text string, n_removed long, n_spans long").asNondeterministic()
     cleaned = docs.join(spans, F.col(key) == F.col("_key"), "left").select(
         *[F.col(f"`{c}`") for c in names if c != text],
-        F.pandas_udf(cut, "text string, n_removed long, n_spans long")(F.col(text), F.col("_spans")).alias("_cut"))
+        cut_once(F.col(text), F.col("_spans")).alias("_cut"))
     return cleaned.select(*[F.col("_cut.text").alias(text) if c == text else F.col(f"`{c}`") for c in names],
                           "_cut.n_removed", "_cut.n_spans")

@@ -16,6 +16,7 @@ import math
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +96,9 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], source: str = "sou
     length = sum(blocks.values())
     schema = T.StructType([T.StructField("_source", docs.schema[source].dataType), T.StructField("_slots", T.ArrayType(T.IntegerType()))])
     # One row for each source and one number for each slot: at most LONGEST_PERIOD of them, or ten for each source if that is more.
-    table = F.broadcast(docs.sparkSession.createDataFrame(list(slots.items()), schema))
+    # As an Arrow table it reaches Spark without Python workers, which would stay in memory beside those of other stages.
+    rows = pa.table({"_source": list(slots), "_slots": pa.array(list(slots.values()), pa.list_(pa.int32()))})
+    table = F.broadcast(docs.sparkSession.createDataFrame(rows, schema))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("block", "position")]
     buckets = max(1, -(-docs.count() // BUCKET_ROWS))
     drawn = F.xxhash64(F.lit("order"), F.col(key))

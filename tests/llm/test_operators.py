@@ -299,6 +299,19 @@ def test_pipeline_keeps_columns_and_removes_copies(spark, docs):
     assert set(range(8)) <= set(tokens) and not {8, 9, 13, 14, 15} & set(tokens)
 
 
+def test_each_text_is_cut_by_one_python_step_and_mixing_needs_none(spark, docs, tmp_path):
+    import corpus_pipeline
+    docs.write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert plan(corpus_pipeline.cut_repeated_passages(spark, stored, "")).count("ArrowEvalPython") == 1
+    mixed = plan(corpus_pipeline.order_by_mix(spark, stored, ""))
+    assert "ExistingRDD" not in mixed and "Python" not in mixed
+
+
 def test_one_document_of_each_group_stays_where_ids_repeat_or_are_null(spark):
     import corpus_pipeline
     a, b, c, d = (prose(k, 80) for k in range(60, 64))
